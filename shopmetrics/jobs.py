@@ -8,11 +8,22 @@ DataFrame; jobs that write files write under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from shopmetrics.plans import marts
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopmetrics.plans import loading, marts, pipeline, quality_suite, traffic
+from shopmetrics.plans.loading import DEFAULT_LOADED_AT
+from shopmetrics.session import new_work_dir, prepare_session
+from shopmetrics.sources import raw
+from shopmetrics.sources.feeds import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
+from shopmetrics.sources.raw import dead_letters, land_click_lines, land_records
 from shopmetrics.warehouse import Warehouse
 
+# The moment freshness is measured at when a job is run without one.
+DEFAULT_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
 
 # staging
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +114,94 @@ def funnel_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_stage_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return marts.approx_stage_time_quantiles(Warehouse(spark, root).fct_funnel)
+
+
+# loading
+def load_customer_feed(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return land_records(w.customer_records, CUSTOMERS, DEFAULT_LOADED_AT)
+
+
+def load_product_feed(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return land_records(w.product_records, PRODUCTS, DEFAULT_LOADED_AT)
+
+
+def load_order_feed(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return land_records(w.order_records, ORDERS, DEFAULT_LOADED_AT)
+
+
+def load_click_lines(spark: SparkSession, root: str) -> DataFrame:
+    return land_click_lines(Warehouse(spark, root).parsed_lines, DEFAULT_LOADED_AT)
+
+
+def dead_letter_click_lines(spark: SparkSession, root: str) -> DataFrame:
+    return dead_letters(Warehouse(spark, root).parsed_lines)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return raw.load_audit(w.feed_records(), w.parsed_lines)
+
+
+def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Load the four feeds into a fresh warehouse folder; report per feed."""
+    warehouse = new_work_dir(spark, "load-snapshot")
+    prepare_session(spark)
+    return loading.load_snapshot(spark, root, f"{warehouse}/raw", f"{warehouse}/dead_letters", DEFAULT_LOADED_AT)
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    arrivals = {name: df.select(F.col("delivered_at").alias("arrival")) for name, df in w.feed_records().items()}
+    arrivals[EVENTS.name] = w.click_lines.select(F.col("received_at").alias("arrival"))
+    return raw.source_freshness(arrivals, DEFAULT_AS_OF)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return loading.late_arrival_report(w.order_records, w.good_lines)
+
+
+# checks
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality_suite.unique_key_report(Warehouse(spark, root).models())
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    return quality_suite.relationship_report(Warehouse(spark, root).models())
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality_suite.accepted_values_report(Warehouse(spark, root).models())
+
+
+def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality_suite.row_rules_report(Warehouse(spark, root).models())
+
+
+def check_order_line_grain(spark: SparkSession, root: str) -> DataFrame:
+    return quality_suite.order_line_grain_report(Warehouse(spark, root).stg_orders)
+
+
+def quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality_suite.run_suite(Warehouse(spark, root).models())
+
+
+def mart_health_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality_suite.health_report(Warehouse(spark, root).models())
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The gated daily build into a fresh warehouse folder."""
+    return pipeline.daily_refresh(spark, root, new_work_dir(spark, "daily-refresh"))
+
+
+# traffic
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.approx_daily_visitors(Warehouse(spark, root).stg_events)
+
+
+def heavy_hitter_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.heavy_hitter_visitors(Warehouse(spark, root).stg_events)

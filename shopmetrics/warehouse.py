@@ -106,3 +106,29 @@ class Warehouse:
     @cached_property
     def mart_funnel_conversion(self) -> DataFrame:
         return marts.mart_funnel_conversion(self.fct_funnel)
+
+    # feed-level reports
+    def feed_records(self) -> dict[str, DataFrame]:
+        return {
+            CUSTOMERS.name: self.customer_records,
+            PRODUCTS.name: self.product_records,
+            ORDERS.name: self.order_records,
+        }
+
+    def models(self) -> dict[str, DataFrame]:
+        """All twelve models by name."""
+        names = (
+            "stg_customers",
+            "stg_products",
+            "stg_orders",
+            "stg_events",
+            "dim_customers",
+            "dim_products",
+            "fct_orders",
+            "fct_events",
+            "fct_funnel",
+            "mart_kpi_daily",
+            "mart_cohort_retention",
+            "mart_funnel_conversion",
+        )
+        return {n: getattr(self, n) for n in names}
