@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.plans import loading, marts, pipeline, quality_suite, traffic
+from shopmetrics.plans import loading, marts, messy_feeds, pipeline, publishing, quality_suite, traffic
 from shopmetrics.plans.loading import DEFAULT_LOADED_AT
 from shopmetrics.session import new_work_dir, prepare_session
 from shopmetrics.sources import raw
@@ -205,3 +205,58 @@ def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_hitter_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.heavy_hitter_visitors(Warehouse(spark, root).stg_events)
+
+
+# messy feeds from clean tables
+def inject_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    return messy_feeds.missing_customer_values(Warehouse(spark, root).table("customer"))
+
+
+def inject_date_formats(spark: SparkSession, root: str) -> DataFrame:
+    return messy_feeds.order_time_texts(Warehouse(spark, root).table("orders"))
+
+
+def inject_spelling_noise(spark: SparkSession, root: str) -> DataFrame:
+    return messy_feeds.misspelled_event_types(Warehouse(spark, root).table("events"))
+
+
+def inject_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return messy_feeds.duplicated_orders(Warehouse(spark, root).table("orders"))
+
+
+def inject_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return messy_feeds.colliding_customer_ids(Warehouse(spark, root).table("customer"))
+
+
+def inject_bad_values(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return messy_feeds.order_lines_with_bad_values(w.table("lineitem"), w.table("orders"))
+
+
+def inject_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return messy_feeds.malformed_event_lines(Warehouse(spark, root).table("events"))
+
+
+def nest_order_items(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return messy_feeds.order_feed_from_lines(w.table("orders"), w.table("lineitem"))
+
+
+# publishing
+def export_mart_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the daily KPI mart as a ``;`` file and return the file's lines."""
+    w = Warehouse(spark, root)
+    folder = f"{new_work_dir(spark, 'export')}/mart_kpi_daily_csv"
+    return publishing.export_mart_csv(spark, w.mart_kpi_daily, folder)
+
+
+REBUILD_FROM = dt.date(2025, 11, 1)
+REBUILD_TO = dt.date(2025, 11, 30)
+
+
+def rebuild_kpi_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store the KPI mart, then rebuild November 2025 in place."""
+    w = Warehouse(spark, root)
+    path = f"{new_work_dir(spark, 'kpi')}/mart_kpi_daily"
+    publishing.write_partitioned_mart(w.mart_kpi_daily, path)
+    return publishing.rebuild_kpi_days(spark, w.fct_orders, path, REBUILD_FROM, REBUILD_TO)
