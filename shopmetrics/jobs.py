@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.plans import loading, marts, messy_feeds, pipeline, publishing, quality_suite, traffic
+from shopmetrics.plans import incremental, loading, marts, messy_feeds, pipeline, publishing, quality_suite, traffic
 from shopmetrics.plans.loading import DEFAULT_LOADED_AT
 from shopmetrics.session import new_work_dir, prepare_session
 from shopmetrics.sources import raw
@@ -260,3 +260,29 @@ def rebuild_kpi_days(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'kpi')}/mart_kpi_daily"
     publishing.write_partitioned_mart(w.mart_kpi_daily, path)
     return publishing.rebuild_kpi_days(spark, w.fct_orders, path, REBUILD_FROM, REBUILD_TO)
+
+
+# incremental maintenance
+# Delivery days applied per step by the registered jobs; any grouping gives
+# the same final tables, and fewer steps means fewer small Spark jobs.
+DAYS_PER_BATCH = 92
+
+
+def merge_customer_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    path = f"{new_work_dir(spark, 'customers-current')}"
+    return incremental.merge_customer_deliveries(spark, w.customer_records, path, DAYS_PER_BATCH)
+
+
+def merge_order_status_updates(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    path = f"{new_work_dir(spark, 'order-status')}"
+    return incremental.merge_order_status_updates(spark, w.order_records, path, DAYS_PER_BATCH)
+
+
+def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    path = f"{new_work_dir(spark, 'fct-orders-incremental')}"
+    return incremental.incremental_fct_orders(
+        spark, w.customer_records, w.product_records, w.order_records, path, DAYS_PER_BATCH
+    )
