@@ -13,7 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.plans import incremental, loading, marts, messy_feeds, pipeline, publishing, quality_suite, traffic
+from shopmetrics.plans import (
+    customers,
+    incremental,
+    loading,
+    marts,
+    messy_feeds,
+    pipeline,
+    predictive,
+    publishing,
+    quality_suite,
+    traffic,
+)
 from shopmetrics.plans.loading import DEFAULT_LOADED_AT
 from shopmetrics.session import new_work_dir, prepare_session
 from shopmetrics.sources import raw
@@ -286,3 +297,17 @@ def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
     return incremental.incremental_fct_orders(
         spark, w.customer_records, w.product_records, w.order_records, path, DAYS_PER_BATCH
     )
+
+
+# customers and models
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return customers.identity_clusters(Warehouse(spark, root).customer_records)
+
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return predictive.churn_risk_model(w.fct_orders, w.dim_customers)
+
+
+def session_purchase_model(spark: SparkSession, root: str) -> DataFrame:
+    return predictive.session_purchase_model(Warehouse(spark, root).fct_events)
