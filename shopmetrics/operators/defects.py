@@ -125,7 +125,7 @@ def nest_order_items(
     items = F.transform("_items", lambda x: F.struct(*[x[n].alias(n) for n in names]))
     return joined.select(
         F.col(order_key).alias("order_id"),
-        F.coalesce(F.to_json(items), F.lit("[]")).alias("items"),
+        F.coalesce(F.to_json(items, {"ignoreNullFields": "false"}), F.lit("[]")).alias("items"),
         F.round(F.greatest(F.coalesce(F.col("_total"), F.lit(0)), F.lit(0)), 2).cast("decimal(20,2)").alias(
             "total_amount"
         ),

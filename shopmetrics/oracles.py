@@ -24,4 +24,11 @@ def oracle_queries() -> dict[str, str]:
         "customer_order_summary": r.CUSTOMER_ORDER_SUMMARY_SQL,
         "top_products_monthly": r.TOP_PRODUCTS_MONTHLY_SQL,
         "kpi_weekly": r.KPI_WEEKLY_SQL,
+        "inject_missing_values": r.INJECT_MISSING_VALUES_SQL,
+        "inject_date_formats": r.INJECT_DATE_FORMATS_SQL,
+        "inject_duplicates": r.INJECT_DUPLICATES_SQL,
+        "inject_key_collisions": r.INJECT_KEY_COLLISIONS_SQL,
+        "inject_bad_values": r.INJECT_BAD_VALUES_SQL,
+        "inject_spelling_noise": r.INJECT_SPELLING_NOISE_SQL,
+        "nest_order_items": r.NEST_ORDER_ITEMS_SQL,
     }

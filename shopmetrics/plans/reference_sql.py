@@ -333,3 +333,74 @@ KPI_WEEKLY_SQL = _with(
                        CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue
                 FROM fct_orders WHERE revenue > 0 GROUP BY 1))""",
 )
+
+
+# ------------------------------------------------ messy feeds from clean tables
+
+INJECT_MISSING_VALUES_SQL = """
+SELECT c_custkey, c_name,
+       CASE WHEN c_custkey % 33 = 0 THEN NULL ELSE c_mktsegment END AS c_mktsegment,
+       CASE WHEN c_custkey % 33 = 1 THEN NULL ELSE c_acctbal END AS c_acctbal
+FROM customer"""
+
+INJECT_DATE_FORMATS_SQL = """
+SELECT o_orderkey AS order_id,
+       CASE o_orderkey % 3
+           WHEN 0 THEN strftime(o_orderdate, '%Y-%m-%dT%H:%M:%S')
+           WHEN 1 THEN strftime(o_orderdate, '%d/%m/%Y %H:%M')
+           WHEN 2 THEN CAST(CAST(epoch(o_orderdate) AS BIGINT) AS VARCHAR)
+       END AS created_at
+FROM orders"""
+
+INJECT_DUPLICATES_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority FROM orders
+UNION ALL
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority FROM orders
+WHERE o_orderkey % 100 = 0"""
+
+INJECT_KEY_COLLISIONS_SQL = """
+SELECT CASE WHEN c_custkey % 50 = 0 AND c_custkey > 0 THEN c_custkey - 1 ELSE c_custkey END AS customer_id, c_name
+FROM customer"""
+
+INJECT_BAD_VALUES_SQL = """
+SELECT l.l_orderkey, l.l_linenumber,
+       CASE WHEN (l.l_orderkey + l.l_linenumber) % 200 = 0 THEN -CAST(trunc(l.l_quantity) AS INTEGER)
+            ELSE CAST(trunc(l.l_quantity) AS INTEGER) END AS quantity,
+       CASE WHEN (l.l_orderkey + l.l_linenumber) % 100 = 1 THEN CAST(0 AS DECIMAL(18,2))
+            ELSE CAST(l.l_extendedprice AS DECIMAL(18,2)) END AS unit_price,
+       CASE WHEN o.o_orderkey % 200 = 0 THEN 'test'
+            WHEN o.o_orderstatus = 'F' THEN 'completed'
+            WHEN o.o_orderstatus = 'O' THEN 'cancelled'
+            WHEN o.o_orderstatus = 'P' THEN 'returned' END AS status
+FROM lineitem l LEFT JOIN orders o ON l.l_orderkey = o.o_orderkey"""
+
+INJECT_SPELLING_NOISE_SQL = f"""
+SELECT event_id,
+       CASE WHEN event_id % 20 BETWEEN 11 AND 14 THEN replace(t, '_', '')
+            WHEN event_id % 20 BETWEEN 15 AND 17 THEN {_title('t')}
+            WHEN event_id % 20 BETWEEN 18 AND 19 THEN '  ' || upper(t) || ' '
+            ELSE t END AS event_type_text
+FROM (SELECT event_id,
+             CASE event_type WHEN 'view' THEN 'page_view' WHEN 'click' THEN 'add_to_cart'
+                             WHEN 'signup' THEN 'checkout' WHEN 'purchase' THEN 'purchase'
+                             ELSE event_type END AS t
+      FROM events)"""
+
+
+def _json_value(expr: str) -> str:
+    return f"coalesce(CAST({expr} AS VARCHAR), 'null')"
+
+
+NEST_ORDER_ITEMS_SQL = f"""
+SELECT o.o_orderkey AS order_id, coalesce(i.items, '[]') AS items,
+       CAST(round(greatest(coalesce(i.total, 0), 0), 2) AS DECIMAL(20,2)) AS total_amount
+FROM orders o LEFT JOIN (
+    SELECT l_orderkey,
+           '[' || string_agg('{{"product_id":' || {_json_value('l_partkey')} || ',"quantity":' || {_json_value('q')}
+                             || ',"unit_price":' || {_json_value('p')} || '}}', ','
+                             ORDER BY l_linenumber NULLS FIRST, l_partkey NULLS FIRST, q NULLS FIRST, p NULLS FIRST)
+               || ']' AS items,
+           sum(q * p) AS total
+    FROM (SELECT l_orderkey, l_linenumber, l_partkey, CAST(trunc(l_quantity) AS INTEGER) AS q,
+                 CAST(l_extendedprice AS DECIMAL(18,2)) AS p FROM lineitem)
+    GROUP BY l_orderkey) i ON o.o_orderkey = i.l_orderkey"""

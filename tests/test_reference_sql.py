@@ -8,7 +8,7 @@ import pytest
 from shopmetrics import jobs
 from shopmetrics.oracles import oracle_queries
 
-FEED_TABLES = ("customer_feed", "product_feed", "order_feed", "click_lines")
+FEED_TABLES = ("customer_feed", "product_feed", "order_feed", "click_lines", "customer", "orders", "lineitem", "events")
 SCALES = ("sf0.01", "odd")
 
 
