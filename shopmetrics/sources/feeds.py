@@ -55,12 +55,34 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+# Upper bound on the tasks a small feed is spread over before parsing.
+MAX_SPREAD = 64
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores.
+
+    A Parquet split holds whole row groups, so a small feed written as one
+    row group is read, parsed and typed by a single task while the other
+    cores idle. Such a scan is dealt round-robin over as many tasks as there
+    are cores (at most ``MAX_SPREAD``); the count is explicit, so adaptive
+    execution keeps it. A large feed already has more splits than cores and
+    is returned unchanged, without a shuffle.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """A stored feed: its text fields, ``source_file`` and arrival time."""
     df = read_table(spark, root, feed.table)
     if feed is EVENTS:
-        return df.select("source_file", "line_no", "line", "received_at")
-    return df.select(*feed.fields, "source_file", feed.arrival)
+        df = df.select("source_file", "line_no", "line", "received_at")
+    else:
+        df = df.select(*feed.fields, "source_file", feed.arrival)
+    return spread_small_scan(spark, df)
 
 
 def feed_schema(feed: Feed) -> T.StructType:
