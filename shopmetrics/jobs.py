@@ -9,6 +9,7 @@ DataFrame; jobs that write files write under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,20 +177,26 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # checks
+def _landed_models(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """All models, with staging, dimensions and facts written once as Parquet
+    under a fresh work folder, for jobs that scan many models in one plan."""
+    return Warehouse(spark, root, land_dir=new_work_dir(spark, "models")).models()
+
+
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality_suite.unique_key_report(Warehouse(spark, root).models())
+    return quality_suite.unique_key_report(_landed_models(spark, root))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return quality_suite.relationship_report(Warehouse(spark, root).models())
+    return quality_suite.relationship_report(_landed_models(spark, root))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality_suite.accepted_values_report(Warehouse(spark, root).models())
+    return quality_suite.accepted_values_report(_landed_models(spark, root))
 
 
 def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
-    return quality_suite.row_rules_report(Warehouse(spark, root).models())
+    return quality_suite.row_rules_report(_landed_models(spark, root))
 
 
 def check_order_line_grain(spark: SparkSession, root: str) -> DataFrame:
@@ -197,11 +204,11 @@ def check_order_line_grain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    return quality_suite.run_suite(Warehouse(spark, root).models())
+    return quality_suite.run_suite(_landed_models(spark, root))
 
 
 def mart_health_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality_suite.health_report(Warehouse(spark, root).models())
+    return quality_suite.health_report(_landed_models(spark, root))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions import FUNNEL_STAGES
 from shopmetrics.operators import quality as q
+from shopmetrics.operators.relational import union_all
 from shopmetrics.plans.marts import MILESTONES
 
 COUNTRIES = ("DE", "AT", "CH", "NL", "FR")
@@ -136,8 +137,15 @@ def violations(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     return df.where(_row_violation(check))
 
 
-def _status(failures, severity: str):
-    return F.when(failures == 0, "pass").otherwise(F.lit(severity))
+def _status(failures, severity):
+    return F.when(failures == 0, "pass").otherwise(severity if isinstance(severity, Column) else F.lit(severity))
+
+
+def _sql_text(value: str | None) -> str:
+    """A SQL string literal (or a typed NULL) for ``value``."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DEFAULT_SUITE) -> DataFrame:
@@ -171,9 +179,15 @@ def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DEFAULT
             else:
                 aggs.append(F.count_if(bad).alias(f"c{i}"))
         counted = tables[table].agg(*aggs)
-        for i, c in enumerate(row_checks):
-            failures = F.col(f"c{i}").cast("bigint")
-            parts.append(counted.select(*meta(c), failures.alias("failures"), _status(failures, c.severity).alias("status")))
+        rows = ", ".join(
+            f"{_sql_text(c.name)}, {_sql_text(c.table)}, {_sql_text(c.kind)}, "
+            f"{_sql_text(c.column)}, {_sql_text(c.severity)}, CAST(c{i} AS BIGINT)"
+            for i, c in enumerate(row_checks)
+        )
+        stacked = counted.selectExpr(
+            f"stack({len(row_checks)}, {rows}) AS (check_name, table_name, check_type, column_name, severity, failures)"
+        )
+        parts.append(stacked.withColumn("status", _status(F.col("failures"), F.col("severity"))))
     for c in checks:
         if c.kind in ROW_LEVEL:
             continue
@@ -183,10 +197,7 @@ def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DEFAULT
             counted = violations(c, tables).agg(F.count(F.lit(1)).alias("n"))
         failures = F.col("n").cast("bigint")
         parts.append(counted.select(*meta(c), failures.alias("failures"), _status(failures, c.severity).alias("status")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 # ------------------------------------------------------- focused reports
@@ -204,10 +215,7 @@ def unique_key_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] =
         for c in checks
         if c.kind == "unique"
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def relationship_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DEFAULT_SUITE) -> DataFrame:
@@ -221,10 +229,7 @@ def relationship_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]
         for c in checks
         if c.kind == "relationship"
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def accepted_values_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DEFAULT_SUITE) -> DataFrame:
@@ -239,10 +244,7 @@ def accepted_values_report(tables: Mapping[str, DataFrame], checks: Sequence[Che
         for c in checks
         if c.kind == "accepted_values"
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 ROW_RULES: tuple[Check, ...] = (
@@ -297,10 +299,7 @@ def health_report(tables: Mapping[str, DataFrame], marts: Sequence[tuple[str, st
         .select(F.lit(name).alias("table_name"), "total_rows", "non_null_keys")
         for name, key in marts
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    return union_all(parts).select(
         "table_name",
         F.col("total_rows").cast("bigint"),
         F.col("non_null_keys").cast("bigint"),

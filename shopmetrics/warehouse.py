@@ -3,10 +3,17 @@
 ``Warehouse(spark, root)`` exposes every staging model, dimension, fact and
 mart as a DataFrame. Nothing runs until an action; models shared by several
 outputs are planned once per DataFrame and Spark reuses identical exchanges.
+
+Jobs that read many models at once (the check suite) pass ``land_dir``: the
+staging models, dimensions and facts are then written once as Parquet under
+that folder and read back, so each downstream branch scans only the columns it
+needs instead of re-parsing the raw feeds, and a lost executor recomputes from
+those files rather than from the feeds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +25,17 @@ from shopmetrics.sources.feeds import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, read_
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, land_dir: str | None = None):
         self.spark = prepare_session(spark)
         self.root = root
+        self.land_dir = land_dir
+
+    def _land(self, name: str, df: DataFrame) -> DataFrame:
+        if self.land_dir is None:
+            return df
+        path = f"{self.land_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -53,19 +68,19 @@ class Warehouse:
     # staging
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(self.customer_records)
+        return self._land("stg_customers", staging.stg_customers(self.customer_records))
 
     @cached_property
     def stg_products(self) -> DataFrame:
-        return staging.stg_products(self.product_records)
+        return self._land("stg_products", staging.stg_products(self.product_records))
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.order_records)
+        return self._land("stg_orders", staging.stg_orders(self.order_records))
 
     @cached_property
     def stg_events(self) -> DataFrame:
-        return staging.stg_events(self.good_lines)
+        return self._land("stg_events", staging.stg_events(self.good_lines))
 
     @cached_property
     def staging_rejects(self) -> DataFrame:
@@ -76,23 +91,23 @@ class Warehouse:
     # star
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return star.dim_customers(self.stg_customers, self.stg_orders)
+        return self._land("dim_customers", star.dim_customers(self.stg_customers, self.stg_orders))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return star.dim_products(self.stg_products)
+        return self._land("dim_products", star.dim_products(self.stg_products))
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return star.fct_orders(self.stg_orders, self.dim_customers, self.dim_products)
+        return self._land("fct_orders", star.fct_orders(self.stg_orders, self.dim_customers, self.dim_products))
 
     @cached_property
     def fct_events(self) -> DataFrame:
-        return star.fct_events(self.stg_events, self.dim_customers, self.dim_products)
+        return self._land("fct_events", star.fct_events(self.stg_events, self.dim_customers, self.dim_products))
 
     @cached_property
     def fct_funnel(self) -> DataFrame:
-        return marts.fct_funnel(self.fct_events)
+        return self._land("fct_funnel", marts.fct_funnel(self.fct_events))
 
     # marts
     @cached_property
@@ -115,8 +130,8 @@ class Warehouse:
             ORDERS.name: self.order_records,
         }
 
-    def models(self) -> dict[str, DataFrame]:
-        """All twelve models by name."""
+    def models(self) -> Mapping[str, DataFrame]:
+        """All twelve models by name, each built (and landed) on first access."""
         names = (
             "stg_customers",
             "stg_products",
@@ -131,4 +146,23 @@ class Warehouse:
             "mart_cohort_retention",
             "mart_funnel_conversion",
         )
-        return {n: getattr(self, n) for n in names}
+        return _Models(self, names)
+
+
+class _Models(Mapping):
+    """A read-only view of a warehouse's models that builds each one on first use."""
+
+    def __init__(self, warehouse: Warehouse, names: tuple[str, ...]):
+        self._warehouse = warehouse
+        self._names = names
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        return getattr(self._warehouse, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
