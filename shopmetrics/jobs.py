@@ -180,7 +180,9 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 def _landed_models(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     """All models, with staging, dimensions and facts written once as Parquet
     under a fresh work folder, for jobs that scan many models in one plan."""
-    return Warehouse(spark, root, land_dir=new_work_dir(spark, "models")).models()
+    warehouse = Warehouse(spark, root, land_dir=new_work_dir(spark, "models"))
+    warehouse.land_models()
+    return warehouse.models()
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:

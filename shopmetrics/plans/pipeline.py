@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.plans import marts, quality_suite, staging, star
 from shopmetrics.plans.loading import DEFAULT_LOADED_AT, load_snapshot, raw_path
-from shopmetrics.session import prepare_session
+from shopmetrics.session import prepare_session, run_concurrently
 from shopmetrics.sources import fs
 from shopmetrics.sources.feeds import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
 from shopmetrics.sources.raw import unpack_records
@@ -65,6 +65,22 @@ def _upstream(table: str) -> set[str]:
     return out
 
 
+def build_waves(names: tuple[str, ...] = MARTS) -> list[list[str]]:
+    """``names`` in waves: every table comes after the tables it is built from,
+    and the tables of one wave are independent, so they are built side by side."""
+    done = set(STAGING)
+    todo = list(names)
+    waves: list[list[str]] = []
+    while todo:
+        wave = [n for n in todo if set(BUILT_FROM[n]) <= done]
+        if not wave:
+            raise ValueError(f"circular build order among {todo}")
+        waves.append(wave)
+        done |= set(wave)
+        todo = [n for n in todo if n not in done]
+    return waves
+
+
 def layer_path(warehouse: str, layer: str, table: str) -> str:
     """Folder of a table in its layer; the layer name is trimmed, ``default`` if blank."""
     namespace = layer.strip() or "default"
@@ -152,18 +168,19 @@ def daily_refresh(
         df.createOrReplaceTempView(name)
         tables[name] = df
 
-    built_paths: dict[str, str] = {}
-    for name in MARTS:
-        path = f"{layer_path(warehouse, 'marts', name)}/run_id={run_id}"
-        _build_marts(tables, name).write.mode("overwrite").parquet(path)
-        built_paths[name] = path
-        tables[name] = spark.read.parquet(path)
+    built_paths = {name: f"{layer_path(warehouse, 'marts', name)}/run_id={run_id}" for name in MARTS}
+    for wave in build_waves():
+        built = {name: _build_marts(tables, name) for name in wave}
+        run_concurrently([lambda n=n: built[n].write.mode("overwrite").parquet(built_paths[n]) for n in wave])
+        for name in wave:
+            tables[name] = spark.read.parquet(built_paths[name])
 
     report = quality_suite.run_suite(tables).collect()
     failures_root = f"{warehouse}/test_failures"
-    for check in quality_suite.DEFAULT_SUITE:
-        bad = quality_suite.violations(check, tables)
-        bad.write.mode("overwrite").parquet(f"{failures_root}/{_safe(check.name)}")
+    bad_rows = [(c.name, quality_suite.violations(c, tables)) for c in quality_suite.DEFAULT_SUITE]
+    run_concurrently(
+        [lambda n=n, b=b: b.write.mode("overwrite").parquet(f"{failures_root}/{_safe(n)}") for n, b in bad_rows]
+    )
 
     errors: dict[str, int] = {name: 0 for name in BUILT_FROM}
     for r in report:

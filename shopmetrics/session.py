@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -70,3 +75,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/shopmetrics/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions: Sequence[Callable[[], T]], max_parallel: int = 8) -> list[T]:
+    """Run independent Spark actions from separate driver threads.
+
+    Spark schedules the jobs of different threads side by side, so many small
+    writes (one per check or table) share the executors instead of queueing
+    behind each other's last straggling task. Results come back in the order
+    of ``actions``; the first failure is raised once all have finished.
+    """
+    if len(actions) <= 1 or max_parallel <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

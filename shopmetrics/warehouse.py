@@ -20,10 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.plans import marts, staging, star
-from shopmetrics.session import prepare_session
+from shopmetrics.session import prepare_session, run_concurrently
 from shopmetrics.sources.feeds import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, read_feed, read_table
 
 
+# The models written out when a warehouse has a landing folder, in waves:
+# each model is built only from models of earlier waves.
+LANDED_WAVES = (
+    ("stg_customers", "stg_products", "stg_orders", "stg_events"),
+    ("dim_customers", "dim_products"),
+    ("fct_orders", "fct_events"),
+    ("fct_funnel",),
+)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, land_dir: str | None = None):
         self.spark = prepare_session(spark)
@@ -37,6 +47,15 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def land_models(self) -> None:
+        """Land the staging models, dimensions and facts now, in waves.
+
+        The models of one wave are built only from earlier waves, so each
+        wave's writes run side by side.
+        """
+        for wave in LANDED_WAVES:
+            run_concurrently([lambda n=n: getattr(self, n) for n in wave])
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
