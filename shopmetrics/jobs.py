@@ -100,6 +100,11 @@ def kpi_weekly(spark: SparkSession, root: str) -> DataFrame:
     return marts.kpi_weekly(Warehouse(spark, root).fct_orders)
 
 
+def kpi_daily_by_discount(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return marts.kpi_daily_by_discount(w.fct_orders, w.order_records)
+
+
 def category_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return marts.category_daily_revenue(w.fct_orders, w.dim_products)

@@ -24,6 +24,7 @@ def oracle_queries() -> dict[str, str]:
         "customer_order_summary": r.CUSTOMER_ORDER_SUMMARY_SQL,
         "top_products_monthly": r.TOP_PRODUCTS_MONTHLY_SQL,
         "kpi_weekly": r.KPI_WEEKLY_SQL,
+        "kpi_daily_by_discount": r.KPI_DAILY_BY_DISCOUNT_SQL,
         "inject_missing_values": r.INJECT_MISSING_VALUES_SQL,
         "inject_date_formats": r.INJECT_DATE_FORMATS_SQL,
         "inject_duplicates": r.INJECT_DUPLICATES_SQL,

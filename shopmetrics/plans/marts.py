@@ -18,6 +18,8 @@ from shopmetrics.functions import (
     calendar_bucket,
     minutes_between,
     month_offset,
+    normalize_text,
+    parse_integer,
     safe_ratio,
     surrogate_key,
 )
@@ -115,6 +117,63 @@ def mart_kpi_daily(fct_orders: DataFrame) -> DataFrame:
     return kpi_from_totals(totals)
 
 
+# The discount code reported for orders placed without one.
+NO_DISCOUNT = "none"
+KPI_DAILY_BY_DISCOUNT_COLUMNS = (
+    "order_date",
+    "discount_code",
+    "orders",
+    "buying_customers",
+    "units_sold",
+    "revenue",
+    "aov",
+    "revenue_share",
+)
+
+
+def order_discount_codes(order_records: DataFrame) -> DataFrame:
+    """Per order id, the discount code of its most recently delivered record.
+
+    Codes are trimmed and upper-cased; a blank or missing code is
+    :data:`NO_DISCOUNT`. Records delivered at the same instant are decided by
+    the greater code, so the choice does not depend on file order. Each task
+    reduces its records per order before the shuffle.
+    """
+    codes = order_records.select(
+        parse_integer("order_id", "bigint").alias("order_id"),
+        F.coalesce(F.nullif(normalize_text("discount_code", "upper"), F.lit("")), F.lit(NO_DISCOUNT)).alias("code"),
+        "delivered_at",
+    ).where(F.col("order_id").isNotNull())
+    latest = F.max(F.struct(F.col("delivered_at"), F.col("code")))
+    return codes.groupBy("order_id").agg(latest["code"].alias("discount_code"))
+
+
+def kpi_daily_by_discount(fct_orders: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Daily KPIs per discount code, to measure what each promotion brings in.
+
+    Per order date and code: orders, buyers, units, revenue, average order
+    value and the code's share of the day's revenue (4 places). As in the
+    daily KPI mart only lines with revenue count. Lines are reduced to one row
+    per (day, order, buyer) before they meet the per-order codes, so the join
+    runs at order grain; no side is forced into a broadcast, since both grow
+    with the number of orders.
+    """
+    day = calendar_bucket("ordered_at")
+    per_order = revenue_lines(fct_orders).groupBy(day.alias("order_date"), "order_id", "customer_sk").agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+    coded = per_order.join(order_discount_codes(order_records), "order_id", "left").withColumn(
+        "discount_code", F.coalesce("discount_code", F.lit(NO_DISCOUNT))
+    )
+    totals = period_totals(coded, F.col("order_date"), "order_date", keys=["discount_code"])
+    day_revenue = F.sum("revenue").over(Window.partitionBy("order_date"))
+    return totals.select(
+        "*",
+        safe_ratio("revenue", "orders", 2).alias("aov"),
+        safe_ratio("revenue", day_revenue, 4, den_type="decimal(20,2)").alias("revenue_share"),
+    ).select(*KPI_DAILY_BY_DISCOUNT_COLUMNS)
+
+
 def latest_n(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The ``n`` rows with the greatest ``key``, newest first (a top-k, not a sample)."""
     return df.orderBy(F.col(key).desc()).limit(n)

@@ -334,6 +334,34 @@ KPI_WEEKLY_SQL = _with(
                 FROM fct_orders WHERE revenue > 0 GROUP BY 1))""",
 )
 
+KPI_DAILY_BY_DISCOUNT_SQL = _with(
+    STAGING_CTES,
+    STAR_CTES,
+    f"""
+order_codes AS (
+    SELECT order_id, code AS discount_code FROM (
+        SELECT {_int('order_id', 'BIGINT')} AS order_id,
+               coalesce(nullif(upper(trim(discount_code)), ''), 'none') AS code, delivered_at
+        FROM order_feed)
+    WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivered_at DESC, code DESC) = 1
+),
+discount_days AS (
+    SELECT p.order_date, coalesce(c.discount_code, 'none') AS discount_code,
+           count(DISTINCT p.order_id) AS orders, count(DISTINCT p.customer_sk) AS buying_customers,
+           CAST(sum(p.quantity) AS BIGINT) AS units_sold, CAST(sum(p.revenue) AS DECIMAL(20,2)) AS revenue
+    FROM (SELECT CAST(ordered_at AS DATE) AS order_date, order_id, customer_sk,
+                 sum(quantity) AS quantity, sum(revenue) AS revenue
+          FROM fct_orders WHERE revenue > 0 GROUP BY 1, 2, 3) p
+    LEFT JOIN order_codes c USING (order_id)
+    GROUP BY 1, 2
+)""",
+    final=f"""SELECT order_date, discount_code, orders, buying_customers, units_sold, revenue,
+        CAST({_ratio('CAST(revenue * 100 AS BIGINT)', 'orders', 0)} / 100 AS DECIMAL(20,2)) AS aov,
+        {_ratio('CAST(revenue * 100 AS BIGINT)', 'CAST(day_revenue * 100 AS BIGINT)', 4)} AS revenue_share
+    FROM (SELECT *, sum(revenue) OVER (PARTITION BY order_date) AS day_revenue FROM discount_days)""",
+)
+
 
 # ------------------------------------------------ messy feeds from clean tables
 

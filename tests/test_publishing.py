@@ -1,4 +1,4 @@
-"""Sinks checked by exact round trips; build order and concurrent actions."""
+"""Sinks checked by exact round trips; build order, concurrent actions and order discount codes."""
 
 import datetime as dt
 import json
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmetrics.plans import pipeline
+from shopmetrics.plans.marts import NO_DISCOUNT, order_discount_codes
 from shopmetrics.plans.publishing import write_delimited, write_json_lines
 from shopmetrics.session import new_work_dir, run_concurrently
 
@@ -80,3 +81,22 @@ def test_run_concurrently_keeps_order_and_raises(spark):
 
     with pytest.raises(ValueError):
         run_concurrently([lambda: df.count(), boom, lambda: df.count()])
+
+
+def test_order_discount_code_is_latest_delivery(spark):
+    t0, t1 = dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 2, 8)
+    records = spark.createDataFrame(
+        [
+            ("1", "spring15", t0),
+            ("1", " loyal5 ", t1),
+            ("2", "B", t1),
+            ("2", "A", t1),
+            ("3", "   ", t0),
+            ("4", None, t0),
+            ("4", "X", None),
+            ("x5", "Z", t1),
+        ],
+        "order_id string, discount_code string, delivered_at timestamp",
+    )
+    got = {r.order_id: r.discount_code for r in order_discount_codes(records).collect()}
+    assert got == {1: "LOYAL5", 2: "B", 3: NO_DISCOUNT, 4: NO_DISCOUNT}
