@@ -186,12 +186,14 @@ def daily_refresh(
     for r in report:
         if r["status"] == "error":
             errors[r["table_name"]] += 1
+    names = (*STAGING, *MARTS)
+    counts = run_concurrently([lambda n=n: tables[n].count() for n in names])
     rows = []
-    for name in (*STAGING, *MARTS):
+    for name, count in zip(names, counts):
         ok = not gate or all(errors[t] == 0 for t in {name} | _upstream(name))
         if ok and name in built_paths:
             publish(spark, warehouse, "marts", name, built_paths[name])
-        rows.append((name, tables[name].count(), errors[name], ok))
+        rows.append((name, count, errors[name], ok))
 
     health = quality_suite.health_report(tables).collect()
     for df in persisted:

@@ -1,7 +1,8 @@
-"""Sinks checked by exact round trips; build order, concurrent actions and order discount codes."""
+"""Sinks checked by exact round trips; the gated daily run, its build order, concurrent actions and order discount codes."""
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -100,3 +101,22 @@ def test_order_discount_code_is_latest_delivery(spark):
     )
     got = {r.order_id: r.discount_code for r in order_discount_codes(records).collect()}
     assert got == {1: "LOYAL5", 2: "B", 3: NO_DISCOUNT, 4: NO_DISCOUNT}
+
+
+def test_daily_refresh_publishes_only_clean_lineage(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    warehouse = new_work_dir(spark, "refresh-test")
+    report = {r.table_name: r for r in pipeline.daily_refresh(spark, root, warehouse, run_id="gated").collect()}
+    assert set(report) == set(pipeline.STAGING) | set(pipeline.MARTS)
+    published = [r.published for r in report.values()]
+    assert any(published) and not all(published)
+    for name, r in report.items():
+        clean = all(report[t].error_failures == 0 for t in {name} | pipeline._upstream(name))
+        assert r.published == clean
+        if name in pipeline.MARTS and r.published:
+            assert pipeline.read_published(spark, warehouse, name).count() == r.row_count
+
+    open_run = pipeline.daily_refresh(spark, root, warehouse, gate=False, run_id="ungated").collect()
+    assert all(r.published for r in open_run)
+    for name in pipeline.MARTS:
+        assert pipeline.read_published(spark, warehouse, name).count() == report[name].row_count
