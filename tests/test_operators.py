@@ -35,6 +35,13 @@ def union_find(edges):
     return {n: min(m for m in parent if find(m) == find(n)) for n in parent}
 
 
+def test_connected_components_resolve_a_long_chain(spark):
+    links = [(n, f"key {n}") for n in range(700)] + [(n + 1, f"key {n}") for n in range(700)]
+    df = spark.createDataFrame(links + [(9000, None), (9001, "own")], "node long, key string")
+    got = {r["node"]: r["component"] for r in connected_components(df, "node", "key").collect()}
+    assert got == {**dict.fromkeys(range(701), 0), 9000: 9000, 9001: 9001}
+
+
 def test_connected_components_match_union_find(spark):
     prepare_session(spark)
     rng = random.Random(7)
