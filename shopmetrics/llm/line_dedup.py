@@ -2,142 +2,195 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.shingles import BASE, WIDTH, mix, shingle_hashes, text_bytes, word_hashes
 from shopmetrics.llm.storage import stored
 
-# A token is a run of this many words; shorter lines say too little to be called repeated.
-SHINGLE = 5
-# Word counts are kept for this many groups of words, whatever the vocabulary.
-COUNT_GROUPS = 4096
-# More lines than a text can have.
-LINES = 2**31
-
-
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """(line_id, line) for every line; ids follow the order of documents and of their lines."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line_id = F.col("doc_id").cast("decimal(27,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line_no")
-    return lines.select(line_id.cast("decimal(38,0)").alias("line_id"), "line")
-
-
-def _word_hashes(line: str) -> Column:
-    words = F.filter(F.split(F.lower(line), r"\s+"), lambda word: word != "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+# Words are counted in this many groups by hash, whatever the vocabulary.
+COUNT_GROUPS = 1 << 16
+# Texts are taken together up to about this many characters.
+BLOCK = 1 << 20
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of the documents that have both, some at a time."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if doc is None or not text:
+                continue
+            ids.append(doc)
+            texts.append(text)
+            size += len(text)
+            if size >= BLOCK:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def word_frequencies(docs: DataFrame) -> np.ndarray:
+    """The binary logarithm of how many words of all texts fall in each group."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_GROUPS, np.int64)
+        for _, texts in _blocks(batches):
+            groups = word_hashes(text_bytes("\n".join(texts)))[1] % np.uint64(COUNT_GROUPS)
+            counts += np.bincount(groups.astype(np.int64), minlength=COUNT_GROUPS)
+        groups = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(counts[groups])], names=["group", "words"])
+
+    counted = docs.mapInArrow(count, "group long, words long").groupBy("group").agg(F.sum("words")).collect()
+    frequencies = np.zeros(COUNT_GROUPS, np.uint64)
+    for group, words in counted:
+        frequencies[group] = words.bit_length()
+    return frequencies
+
+
+def line_tokens(text: str, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, token) of the distinct tokens of each line, a line's rarest first.
+
+    A token is a run of five words. Its number starts with the frequency of
+    its rarest word, which bounds its own, so that sorting sorts by rarity.
+    """
+    data = text_bytes(text)
+    starts, words = word_hashes(data)
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+    count = max(len(words) - WIDTH + 1, 0)
+    known = frequencies[(words % np.uint64(COUNT_GROUPS)).astype(np.int64)]
+    rarest = known[:count].copy()
+    for i in range(1, WIDTH if count else 0):
+        np.minimum(rarest, known[i : i + count], out=rarest)
+    token = (rarest << np.uint64(56)) | (shingle_hashes(words) >> np.uint64(8))
+    within = line[:count] == line[len(line) - count :]
+    line, token = line[:count][within], token[within]
+    order = np.lexsort((token, line))
+    line, token = line[order], token[order]
+    fresh = np.ones(len(line), bool)
+    fresh[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
+    return line[fresh], token[fresh].view(np.int64)
+
+
+def _tokenized(docs: DataFrame, frequencies: np.ndarray, emit, schema: str) -> DataFrame:
+    """Apply ``emit(doc_id, line_no, starts, sizes, tokens)`` to blocks of lines that have tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _blocks(batches):
+            line, token = line_tokens("\n".join(texts), shared.value)
+            if not len(line):
+                continue
+            firsts = np.cumsum([0, *(text.count("\n") + 1 for text in texts)])
+            starts = np.flatnonzero(np.diff(line, prepend=-1))
+            own = line[starts]
+            doc = np.searchsorted(firsts, own, side="right") - 1
+            yield emit(np.array(ids)[doc], own - firsts[doc], starts, np.diff([*starts, len(line)]), token)
+
+    return docs.mapInArrow(convert, schema)
+
+
+def prefix_postings(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """The rarest tokens of each line, with their place in it.
 
+    Two sets that are similar enough share a token among their first
+    ``size - needed + 1``, where ``needed`` is the least they have in common.
+    ``digest`` and ``check`` are equal for lines with equal sets.
+    """
 
-def _group(word_hash: Column) -> Column:
-    return F.pmod(word_hash, F.lit(COUNT_GROUPS)).cast("int")
+    def emit(doc, line_no, starts, sizes, token):
+        digests = [np.add.reduceat(mix(token.view(np.uint64) ^ key), starts).view(np.int64) for key in (BASE, ~BASE)]
+        length = sizes + (-sizes * percent // 100) + 1
+        row = np.repeat(np.arange(len(starts)), length)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+        columns = (token[starts[row] + place], place.astype(np.int32), doc[row], line_no[row].astype(np.int32))
+        columns += (sizes[row].astype(np.int32), *(digest[row] for digest in digests))
+        names = ["token", "place", "doc_id", "line_no", "size", "digest", "check"]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
 
+    schema = "token long, place int, doc_id long, line_no int, size int, digest long, check long"
+    return _tokenized(docs, frequencies, emit, schema)
 
-def word_frequencies(lines: DataFrame) -> list[int]:
-    """The binary logarithm of how many words of all lines fall in each group."""
-    words = lines.select(F.explode(_word_hashes("line")).alias("word"))
-    counts = words.groupBy(_group(F.col("word")).alias("group")).count().collect()
-    found = {row["group"]: row["count"].bit_length() for row in counts}
-    return [found.get(group, 0) for group in range(COUNT_GROUPS)]
 
+def line_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """(line, tokens) for every line that has any."""
 
-def tokenized(lines: DataFrame, frequencies: list[int]) -> DataFrame:
-    """(line_id, tokens): the distinct tokens of lines that have any, rarest first.
+    def emit(doc, line_no, starts, sizes, token):
+        tokens = pa.ListArray.from_arrays(pa.array([*starts, len(token)], pa.int32()), pa.array(token))
+        columns = [pa.array(doc), pa.array(line_no.astype(np.int32)), tokens]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "tokens"])
 
-    A token's number starts with the frequency of its rarest word, which bounds
-    its own, so that sorting by number sorts by rarity.
-    """
-    table = F.split(F.lit(",".join(map(str, frequencies))), ",").cast("array<bigint>")
-    ranked = F.transform(
-        "hashes", lambda h: F.shiftleft(F.get(table, _group(h)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-    )
+    sets = _tokenized(docs, frequencies, emit, "doc_id long, line_no int, tokens array<long>")
+    return sets.select(F.struct("doc_id", "line_no").alias("line"), "tokens")
 
-    def token(i: Column) -> Column:
-        words = [F.get("words", i + k) for k in range(SHINGLE)]
-        rarest = F.shiftleft(F.shiftrightunsigned(F.least(*words), 56), 56)
-        return rarest.bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 8))
 
-    words = lines.select("line_id", _word_hashes("line").alias("hashes")).select("line_id", ranked.alias("words"))
-    tokens = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE), token)
-    return words.where(F.size("words") >= SHINGLE).select(
-        "line_id", F.sort_array(F.array_distinct(tokens)).alias("tokens")
-    )
-
-
-def _prefix_postings(tokens: DataFrame, percent: int) -> DataFrame:
-    """(token, place, line_id, size, digest) for the rarest tokens of each line.
+def _possible(percent: int) -> Column:
+    """Length and positional filter for two lines with a common token.
 
-    Two sets that are similar enough share a token among their first
-    ``size - needed + 1``, where ``needed`` is the least they have in common.
+    They share at most the shorter rest from that token on, and before it the
+    shorter of the two beginnings.
     """
-    size = F.size("tokens")
-    needed = F.ceil(size * percent / 100).cast("int")
-    return tokens.select(
-        "line_id",
-        size.alias("size"),
-        F.xxhash64("tokens").alias("digest"),
-        F.posexplode(F.slice("tokens", 1, size - needed + 1)).alias("place", "token"),
-    )
+    most = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place")) + F.least("place", "other.place")
+    return most * (100 + percent) >= percent * (F.col("size") + F.col("other.size"))
 
 
-def _possible(percent: int) -> Column:
-    """Length and positional filter: what two lines can share from a common token on must suffice."""
-    most = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) - 1
-    # Tokens before the common one may be shared as well, at most as many as the shorter of the two runs.
-    most = most + F.least("place", "other_place")
-    return most * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
-
-
-def _confirmed(pairs: DataFrame, lines: DataFrame, frequencies: list[int], percent: int) -> DataFrame:
-    """line_id of the pairs (line_id, other) whose full token sets are similar enough."""
-    needed = pairs.select("line_id").union(pairs.select("other")).distinct()
-    sets = stored(tokenized(lines.join(needed, "line_id", "left_semi"), frequencies), "line-sets")
-    common = F.size(F.array_intersect("tokens", "other_tokens"))
+def _confirmed(pairs: DataFrame, docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """The later lines of those pairs (line, earlier) whose full sets are similar enough."""
+    pairs = stored(pairs, "line-pairs")
+    needed = pairs.select("line").union(pairs.select("earlier")).distinct()
+    texts = docs.join(needed.select("line.doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    sets = stored(line_sets(texts, frequencies).join(needed, "line", "left_semi"), "line-sets").distinct()
+    common = F.size(F.array_intersect("tokens", "earlier_tokens"))
     return (
-        pairs.join(sets, "line_id")
-        .join(sets.toDF("other", "other_tokens"), "other")
-        .where(100 * common >= percent * (F.size("tokens") + F.size("other_tokens") - common))
-        .select("line_id")
+        pairs.join(sets, "line")
+        .join(sets.toDF("earlier", "earlier_tokens"), "earlier")
+        .where(100 * common >= percent * (F.size("tokens") + F.size("earlier_tokens") - common))
+        .select("line")
         .distinct()
     )
 
 
 def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """line_id of every line that is at least ``percent`` % similar to an earlier one.
+    """(line) for every line at least ``percent`` % similar to an earlier one; a line is (doc_id, line_no).
 
     Similarity is the share of common tokens among all tokens of both lines.
-    Lines with equal sets are found by a digest. Others become candidates by a
-    shared rare token: first each against the earliest line with the token,
-    which settles most of any large group in linear work; then those still
-    standing against all earlier lines with one of their tokens.
+    Of lines with equal sets all but the first go at once. The others become
+    candidates by a shared rare token: first each against the earliest line
+    with the token, which settles most of any large group in linear work; then
+    those still standing against all earlier lines with one of their tokens.
     """
-    lines = numbered_lines(docs)
-    frequencies = word_frequencies(lines)
-    postings = stored(_prefix_postings(tokenized(lines, frequencies), percent), "line-postings")
-
-    heads = postings.where("place = 0").select("digest", "size", "line_id")
-    firsts = heads.groupBy("digest", "size").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-    copies = heads.join(firsts.where("first < last"), ["digest", "size"]).where("line_id > first").select("line_id")
+    frequencies = word_frequencies(docs)
+    postings = stored(prefix_postings(docs, frequencies, percent), "line-postings")
+    common = postings.groupBy("token").count().where("count > 1").select("token")
+    shared = stored(postings.join(common, "token"), "shared-tokens").withColumn("line", F.struct("doc_id", "line_no"))
+
+    heads = shared.where("place = 0")
+    firsts = heads.groupBy("digest", "check").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    copies = heads.join(firsts.where("first < last"), ["digest", "check"]).where("line > first").select("line")
     copies = stored(copies.distinct(), "copied-lines")
 
-    tokens = postings.groupBy("token").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-    shared = postings.join(tokens.where("first < last").select("token", "first"), "token").select(
-        "token", "place", "line_id", "size", "first"
-    )
-    shared = stored(shared.join(copies, "line_id", "left_anti"), "shared-tokens")
-    tested = stored(shared.where("line_id > first").select("line_id", F.col("first").alias("other")).distinct(), "first-pairs")
-    near = stored(_confirmed(tested, lines, frequencies, percent), "near-lines")
+    single = stored(shared.join(copies, "line", "left_anti").select("token", "line", "size", "place"), "single-lines")
+    first = single.groupBy("token").agg(F.min(F.struct("line", "size", "place")).alias("other"))
+    later = F.col("other.line") < F.col("line")
+    tested = single.join(first, "token").where(later & _possible(percent)).select("line", F.col("other.line").alias("earlier"))
+    tested = stored(tested.distinct(), "first-pairs")
+    near = stored(_confirmed(tested, docs, frequencies, percent), "near-lines")
 
-    other = shared.select("token", *[F.col(c).alias(f"other_{c}") for c in ("place", "size")], F.col("line_id").alias("other"))
+    others = single.select("token", F.struct("line", "size", "place").alias("other"))
     pairs = (
-        shared.where("line_id > first")
-        .join(near, "line_id", "left_anti")
-        .join(other, "token")
-        .where((F.col("other") < F.col("line_id")) & _possible(percent))
-        .select("line_id", "other")
+        single.join(near, "line", "left_anti")
+        .join(others, "token")
+        .where(later & _possible(percent))
+        .select("line", F.col("other.line").alias("earlier"))
         .distinct()
-        .join(tested, ["line_id", "other"], "left_anti")
+        .join(tested, ["line", "earlier"], "left_anti")
     )
-    rest = _confirmed(stored(pairs, "other-pairs"), lines, frequencies, percent)
-    return copies.union(near).union(rest)
+    return copies.union(near).union(_confirmed(pairs, docs, frequencies, percent))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -149,13 +202,11 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     are treated alike. Returns the given columns with the shortened text, and
     removed_lines, their number.
     """
-    line_no = F.pmod("line_id", F.lit(LINES).cast("decimal(10,0)"))
-    document = ((F.col("line_id") - line_no) / F.lit(LINES).cast("decimal(10,0)")).cast("long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     removed = (
-        repeated_lines(docs.select("doc_id", "text"), percent)
-        .select(document.alias("_document"), line_no.cast("int").alias("line_no"))
-        .groupBy("_document")
-        .agg(F.collect_set("line_no").alias("_removed"))
+        repeated_lines(texts, percent)
+        .groupBy(F.col("line.doc_id").alias("_document"))
+        .agg(F.collect_set("line.line_no").alias("_removed"))
     )
     marked = docs.join(removed, docs["doc_id"] == F.col("_document"), "left").withColumn(
         "_lines", F.when(F.col("_removed").isNotNull(), F.split(docs["text"], "\n"))

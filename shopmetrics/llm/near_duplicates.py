@@ -9,42 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.shingles import BASE, WIDTH, mix, shingle_hashes, text_bytes, word_hashes
 from shopmetrics.llm.storage import stored
 from shopmetrics.operators.graph import components
 
-SHINGLE = 5
 HASHES, ROWS, BITS = 128, 4, 4
 BANDS = HASHES // ROWS
-_rng = np.random.default_rng(20)
+_rng = np.random.default_rng(21)
 FACTORS = _rng.integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1)
 SHIFTS = _rng.integers(0, 1 << 32, HASHES, np.uint32)
-PLACES = _rng.integers(0, 1 << 63, SHINGLE, np.uint64) | np.uint64(1)
 BAND_PLACES = _rng.integers(0, 1 << 63, (BANDS, ROWS), np.uint64) | np.uint64(1)
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-
-
-def _word_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of each word of a text's bytes, some ten thousand words at a time."""
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    starts = np.flatnonzero(~blank[1:] & blank[:-1]) + 1
-    hashes, step = np.empty(len(starts), np.uint64), 20_000
-    for first in range(0, len(starts), step):
-        own = starts[first : first + step]
-        ends = starts[first + 1 : first + step + 1]
-        last = len(data) if len(ends) < len(own) else ends[-1]
-        part = data[own[0] : last]
-        letters = np.where((part >= 65) & (part <= 90), part + 32, part).astype(np.uint64) + np.uint64(1)
-        letters[blank[own[0] : last]] = 0
-        sizes = np.diff([*own, last])
-        place = np.arange(len(part)) - np.repeat(own - own[0], sizes)
-        powers = np.cumprod(np.full(sizes.max(), BASE))
-        hashes[first : first + step] = _mix(np.add.reduceat(letters * powers[place], own - own[0]))
-    return hashes
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -54,15 +28,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     text of fewer words has its whole sequence as its one shingle; a text
     without words has none.
     """
-    words = _word_hashes(np.frombuffer(f" {text or ''}".encode("utf-8", "surrogatepass"), np.uint8))
-    if not len(words):
-        return words
-    width = min(SHINGLE, len(words))
-    count = len(words) - width + 1
-    shingles = np.full(count, width, np.uint64)
-    for i in range(width):
-        shingles += words[i : i + count] * PLACES[i]
-    return np.unique(_mix(shingles))
+    words = word_hashes(text_bytes(text or ""))[1]
+    return np.unique(shingle_hashes(words, min(WIDTH, len(words)))) if len(words) else words
 
 
 def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +42,7 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     high = (shingles >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(high), 2048):
         minima = np.minimum(minima, (high[start : start + 2048, None] * FACTORS + SHIFTS).min(axis=0))
-    bands = _mix((minima.reshape(BANDS, ROWS).astype(np.uint64) * BAND_PLACES).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    bands = mix((minima.reshape(BANDS, ROWS).astype(np.uint64) * BAND_PLACES).sum(axis=1, dtype=np.uint64))
     planes = np.packbits([(minima >> np.uint32(i)) & 1 for i in range(BITS)], axis=1).view(np.int64).ravel()
     return bands.view(np.int64), planes
 
@@ -89,7 +56,7 @@ def _document_prints(docs: DataFrame) -> DataFrame:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 s = shingle_set(text)
-                digest = [x.sum(dtype=np.uint64).view(np.int64).item() for x in (s, _mix(s ^ BASE))]
+                digest = [x.sum(dtype=np.uint64).view(np.int64).item() for x in (s, mix(s ^ BASE))]
                 rows.append((doc, len(s), digest, *(signature(s) if len(s) else (none, none))))
             kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3)
             if rows:
