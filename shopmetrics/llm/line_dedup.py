@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.shingles import BASE, WIDTH, mix, shingle_hashes, text_bytes, word_hashes
+from shopmetrics.llm.membership import likely_members
+from shopmetrics.llm.shingles import WIDTH, mix, shingle_hashes, text_bytes, word_hashes
 from shopmetrics.llm.storage import stored
 
 # Words are counted in this many groups by hash, whatever the vocabulary.
 COUNT_GROUPS = 1 << 16
 # Texts are taken together up to about this many characters.
-BLOCK = 1 << 20
+BLOCK = 1 << 15
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
@@ -96,25 +97,23 @@ def _tokenized(docs: DataFrame, frequencies: np.ndarray, emit, schema: str) -> D
 
 
 def prefix_postings(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
-    """The rarest tokens of each line, with their place in it.
+    """The rarest tokens of each line, with their place in it, and a digest of all at place -1.
 
     Two sets that are similar enough share a token among their first
     ``size - needed + 1``, where ``needed`` is the least they have in common.
-    ``digest`` and ``check`` are equal for lines with equal sets.
     """
 
     def emit(doc, line_no, starts, sizes, token):
-        digests = [np.add.reduceat(mix(token.view(np.uint64) ^ key), starts).view(np.int64) for key in (BASE, ~BASE)]
-        length = sizes + (-sizes * percent // 100) + 1
+        length = sizes + (-sizes * percent // 100) + 2
         row = np.repeat(np.arange(len(starts)), length)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
-        columns = (token[starts[row] + place], place.astype(np.int32), doc[row], line_no[row].astype(np.int32))
-        columns += (sizes[row].astype(np.int32), *(digest[row] for digest in digests))
-        names = ["token", "place", "doc_id", "line_no", "size", "digest", "check"]
+        place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length) - 1
+        digest = np.add.reduceat(mix(token.view(np.uint64)), starts).view(np.int64)
+        tokens = np.where(place < 0, digest[row], token[starts[row] + place])
+        columns = (tokens, place.astype(np.int32), doc[row], line_no[row].astype(np.int32), sizes[row].astype(np.int32))
+        names = ["token", "place", "doc_id", "line_no", "size"]
         return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
 
-    schema = "token long, place int, doc_id long, line_no int, size int, digest long, check long"
-    return _tokenized(docs, frequencies, emit, schema)
+    return _tokenized(docs, frequencies, emit, "token long, place int, doc_id long, line_no int, size int")
 
 
 def line_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -143,7 +142,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, frequencies: np.ndarray, perce
     """The later lines of those pairs (line, earlier) whose full sets are similar enough."""
     pairs = stored(pairs, "line-pairs")
     needed = pairs.select("line").union(pairs.select("earlier")).distinct()
-    texts = docs.join(needed.select("line.doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    texts = likely_members(docs, "doc_id", needed.select("line.doc_id"))
     sets = stored(line_sets(texts, frequencies).join(needed, "line", "left_semi"), "line-sets").distinct()
     common = F.size(F.array_intersect("tokens", "earlier_tokens"))
     return (
@@ -166,14 +165,16 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     frequencies = word_frequencies(docs)
     postings = stored(prefix_postings(docs, frequencies, percent), "line-postings")
-    common = postings.groupBy("token").count().where("count > 1").select("token")
-    shared = stored(postings.join(common, "token"), "shared-tokens").withColumn("line", F.struct("doc_id", "line_no"))
+    line = F.struct("doc_id", "line_no").alias("line")
 
-    heads = shared.where("place = 0")
-    firsts = heads.groupBy("digest", "check").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-    copies = heads.join(firsts.where("first < last"), ["digest", "check"]).where("line > first").select("line")
+    whole = postings.where("place < 0").select("token", "size", line)
+    firsts = whole.groupBy("token", "size").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    copies = whole.join(firsts.where("first < last"), ["token", "size"]).where("line > first").select("line")
     copies = stored(copies.distinct(), "copied-lines")
 
+    parts = postings.where("place >= 0").select("token", "size", "place", line)
+    common = stored(parts.groupBy("token").count().where("count > 1").select("token"), "common-tokens")
+    shared = likely_members(parts, "token", common).join(common, "token")
     single = stored(shared.join(copies, "line", "left_anti").select("token", "line", "size", "place"), "single-lines")
     first = single.groupBy("token").agg(F.min(F.struct("line", "size", "place")).alias("other"))
     later = F.col("other.line") < F.col("line")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.membership import likely_members
 from shopmetrics.llm.shingles import BASE, WIDTH, mix, shingle_hashes, text_bytes, word_hashes
 from shopmetrics.llm.storage import stored
 from shopmetrics.operators.graph import components
@@ -95,44 +96,56 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (1 - differ / F.lit(float(HASHES)) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Of candidate pairs (a, b), those whose full sets are similar enough.
-
-    The estimate first drops pairs that lie more than five standard errors
-    below the threshold, so that few full sets are fetched in vain.
-    """
+def _likely(left: str, right: str, percent: int) -> Column:
+    """Whether the estimate is less than four standard errors below the threshold."""
     share = percent / 100
-    slack = 5 * (share * (1 - share) / HASHES) ** 0.5 / (1 - 2.0**-BITS)
-    planes = classes.select("id", "planes")
-    likely = stored(
-        pairs.join(planes.toDF("a", "planes_a"), "a")
-        .join(planes.toDF("b", "planes_b"), "b")
-        .where(estimated_similarity("planes_a", "planes_b") >= share - slack)
-        .select("a", "b"),
-        "likely-pairs",
-    )
-    needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = stored(_shingle_sets(docs.join(needed, "doc_id", "left_semi")), "shingle-sets")
+    slack = 4 * (share * (1 - share) / HASHES) ** 0.5 / (1 - 2.0**-BITS)
+    return estimated_similarity(left, right) >= share - slack
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Of candidate pairs (a, b), those whose full sets are similar enough."""
+    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = stored(_shingle_sets(likely_members(docs, "doc_id", needed)).join(needed, "id", "left_semi"), "shingle-sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        likely.join(sets.toDF("a", "set_a"), "a")
+        pairs.join(sets.toDF("a", "set_a"), "a")
         .join(sets.toDF("b", "set_b"), "b")
         .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
         .select("a", "b")
     )
 
 
+def _outsiders(shared: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bucket rows with their group so far, and those of them outside their bucket's largest group."""
+    groups = components(links, "a", "b").toDF("id", "component")
+    placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = stored(placed, "placed")
+    sizes = placed.groupBy("bucket", "component").count()
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
+    main = main.where("groups > 1").select("bucket", F.col("most.component").alias("main"))
+    return placed, placed.join(main, "bucket").where("component <> main")
+
+
+def _pairs(rows: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs (a, b) of different groups within a bucket."""
+    others = others.select("bucket", F.struct("id", "component", "planes").alias("other"))
+    different = (F.col("id") != F.col("other.id")) & (F.col("component") != F.col("other.component"))
+    rows = rows.join(others, "bucket").where(different & _likely("planes", "other.planes", percent))
+    return rows.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that share at least ``percent`` % of their five-word shingles, directly or through others.
 
     Documents with equal sets form a class, for which its smallest id stands.
-    Classes that agree on any band of MinHash minima are candidates. They are
-    tested in two steps, which keep the work of a large group in proportion
-    to its size and lose no link between different groups: first every class
-    of a bucket against the bucket's smallest, then whatever is still in
-    another group than most of its bucket against all others there.
+    Classes that agree on any band of MinHash minima share a bucket and are
+    candidates. They are tested in two steps that keep the work of a large group
+    small: first every class of a bucket against one other; then those still
+    outside the bucket's largest group against all others of the bucket. So no
+    link between different groups is lost.
 
-    A pair at the threshold goes unseen with a chance of about 5 in a million.
+    A pair at the threshold goes unseen with a chance of about 4 in 100,000.
     Texts that are null, empty or without words link with nothing. Rows that
     repeat an id are one node, linked by the text of any of them. A row without
     an id is kept and has no group. Returns (doc_id, n_shingles, component_id,
@@ -147,27 +160,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
         "document-classes",
     )
     places = classes.select("id", F.explode("bands").alias("bucket"))
-    firsts = places.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = stored(places.join(firsts.select("bucket", "first"), "bucket"), "shared-buckets")
-    star = stored(shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "first-pairs")
-    links = stored(_confirmed(star, classes, texts, percent), "links")
-
-    groups = components(links, "a", "b").toDF("id", "component")
-    placed = shared.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    placed = stored(placed, "placed")
-    sizes = placed.groupBy("bucket", "component").count()
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
-    main = main.where("groups > 1").select("bucket", F.col("most.component").alias("main"))
-    rest = placed.join(main, "bucket").where("component <> main")
-    other = placed.toDF("bucket", "other", "other_component")
-    pairs = (
-        rest.join(other, "bucket")
-        .where("component <> other_component")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-        .join(star, ["a", "b"], "left_anti")
-    )
-    links = links.union(_confirmed(pairs, classes, texts, percent))
+    several = places.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = likely_members(places, "bucket", several).join(several, "bucket").join(classes.select("id", "planes"), "id")
+    shared = stored(shared.withColumn("component", F.col("id")), "shared-buckets")
+
+    row = F.struct("id", "component", "planes")
+    first = shared.groupBy("bucket").agg(F.min(row).alias("other")).select("bucket", "other.*")
+    tested = stored(_pairs(shared, first, percent), "first-pairs")
+    links = stored(_confirmed(tested, texts, percent), "first-links")
+
+    placed, rest = _outsiders(shared.drop("component"), links)
+    last = _pairs(rest, placed, percent).join(tested, ["a", "b"], "left_anti")
+    links = links.union(_confirmed(stored(last, "last-pairs"), texts, percent))
 
     same = prints.where("n_shingles > 0").join(classes.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     repeated = same.where("a <> b")

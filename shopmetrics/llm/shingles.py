@@ -24,11 +24,12 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of UTF-8 text starts, and its hash.
 
     Words are runs of bytes other than ASCII white space; A-Z count as a-z.
-    Long texts are hashed some ten thousand words at a time.
+    Long texts are hashed a few thousand words at a time, which
+    keeps the work in the processor's cache.
     """
     blank = np.concatenate([[True], (data == 32) | ((data >= 9) & (data <= 13))])
     starts = np.flatnonzero(~blank[1:] & blank[:-1])
-    hashes, step = np.empty(len(starts), np.uint64), 20_000
+    hashes, step = np.empty(len(starts), np.uint64), 4_000
     for first in range(0, len(starts), step):
         own = starts[first : first + step]
         last = starts[first + step] if first + step < len(starts) else len(data)
