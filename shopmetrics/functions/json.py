@@ -33,13 +33,16 @@ def parse_json_strict(col: Column | str) -> Column:
     the last value when ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
     text = strip_white(col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
-    ok = (
-        (text != "")
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-        & (F.size(wrapped.try_cast("array<variant>")) == 2)
-    )
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
+
+    def only_value(wrapped: Column) -> Column:
+        ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & (
+            F.size(wrapped.try_cast("array<variant>")) == 2
+        )
+        return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    # As the element of an array, the parsed value is tested and unwrapped without being parsed again.
+    return F.get(F.transform(F.array(parsed), only_value), F.lit(0))
 
 
 def json_text(variant: Column | str, path: str) -> Column:

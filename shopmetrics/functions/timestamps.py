@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Shapes of mixed time text. A value is classified by its first characters;
 # only a well-formed value of a recognised shape is parsed.
 ISO_START = r"^\d{4}-\d{2}-\d{2}"
-ISO_FULL = r"^(\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?)(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_FULL = r"^(\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?)(Z|[+-]\d{2}(:?\d{2})?)?$"
 DAY_FIRST_START = r"^\d{2}/\d{2}/\d{4}"
 EPOCH_FULL = r"^\d+$"
 
@@ -30,7 +30,7 @@ def parse_mixed_timestamp(col: Column | str) -> Column:
     """Mixed time text to a UTC timestamp; the first matching shape wins.
 
     Starting ``dddd-dd-dd``: ISO local time, any offset ignored. Starting
-    ``dd/dd/dddd``: day/month/year with optional hour:minute. All digits: epoch
+    ``dd/dd/dddd``: day/month/year with optional hour:minute; seconds are ignored. All digits: epoch
     seconds. Anything else, including leading spaces, is NULL. A recognised
     shape naming a day or time that does not exist is also NULL here; see
     :func:`is_impossible_timestamp` to tell it apart.
@@ -40,7 +40,10 @@ def parse_mixed_timestamp(col: Column | str) -> Column:
     iso = F.regexp_extract(c, ISO_FULL, 1).try_cast("timestamp_ntz").cast("timestamp")
     # Day-first text with or without a time; the strict parser rejects 31/02.
     day_first = F.try_to_timestamp(
-        F.regexp_replace(c, r"^(\d{2}/\d{2}/\d{4})$", "$1 00:00"), F.lit("dd/MM/yyyy H:mm")
+        F.regexp_replace(
+            F.regexp_replace(c, r"^(\d{2}/\d{2}/\d{4})$", "$1 00:00"), r"^(\S+ \d{1,2}:\d{2}):[0-5]\d(\.\d+)?$", "$1"
+        ),
+        F.lit("dd/MM/yyyy H:mm"),
     )
     seconds = c.try_cast("bigint")
     epoch = F.when(seconds.between(_EPOCH_MIN, _EPOCH_MAX), F.timestamp_seconds(seconds))

@@ -215,7 +215,12 @@ def quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_health_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality_suite.health_report(_landed_models(spark, root))
+    """Rows and keys of each mart; fails when a mart is empty or has no keys."""
+    report = quality_suite.health_report(_landed_models(spark, root))
+    rows = report.collect()  # one row per mart
+    if unhealthy := [row["table_name"] for row in rows if not row["healthy"]]:
+        raise RuntimeError(f"unhealthy marts: {', '.join(unhealthy)}")
+    return spark.createDataFrame(rows, report.schema)
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:

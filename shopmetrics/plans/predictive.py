@@ -14,24 +14,33 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.plans.customers import CHURN_FEATURES, churn_features
+from shopmetrics.session import new_work_dir
 
 
 def fit_and_score(
     rows: DataFrame, features: Sequence[str], holdout: Column, probability: str, reg: float = 0.01
 ) -> DataFrame:
-    """Fit on rows where ``holdout`` is FALSE, then add ``probability`` to every row."""
+    """Fit on rows where ``holdout`` is FALSE, then add ``probability`` to every row.
+
+    The features are written once to the session's work folder.
+    """
+    path = f"{new_work_dir(rows.sparkSession, 'features')}/rows"
+    rows.na.fill(0.0, list(features)).write.parquet(path)
+    clean = rows.sparkSession.read.parquet(path)
     assembler = VectorAssembler(inputCols=list(features), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
-    clean = rows.na.fill(0.0, list(features))
-    fitted = Pipeline(stages=[assembler, scaler, model]).fit(clean.where(~holdout))
-    scored = fitted.transform(clean)
-    return scored.withColumn(probability, vector_to_array("probability")[1].cast("double"))
+    _, scaled, fitted = Pipeline(stages=[assembler, scaler, model]).fit(clean.where(~holdout)).stages
+    # The fitted numbers as a plain expression, so that scoring carries no model object.
+    score = F.lit(float(fitted.intercept))
+    for name, weight, mean, spread in zip(features, fitted.coefficients, scaled.mean, scaled.std):
+        if spread:
+            score = score + (F.col(name) - float(mean)) * float(weight / spread)
+    return clean.withColumn(probability, 1 / (1 + F.exp(-score)))
 
 
 def holdout_auc(scored: DataFrame, holdout: Column, score: str) -> float:
@@ -63,7 +72,6 @@ SESSION_FEATURES = (
     "first_hour",
     "weekday",
     "cart_share",
-    "customer_sessions",
 )
 
 
@@ -109,16 +117,11 @@ def session_features(fct_events: DataFrame) -> DataFrame:
     joined = viewed.join(
         per_session, [viewed[k].eqNullSafe(per_session[f"e_{k}"]) for k in keys], "left"
     ).drop(*[f"e_{k}" for k in keys])
-    sessions_per_customer = viewed.groupBy(F.col("customer_sk").alias("c_sk")).agg(
-        F.count(F.lit(1)).alias("customer_sessions")
-    )
-    with_customer = joined.join(sessions_per_customer, joined["customer_sk"].eqNullSafe(sessions_per_customer["c_sk"]))
     counts = ("views", "carts", "events", "products", "minutes_active", "first_hour", "weekday")
-    return with_customer.select(
+    return joined.select(
         *keys,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in counts],
         F.coalesce(F.col("carts") / F.col("events"), F.lit(0.0)).cast("double").alias("cart_share"),
-        F.col("customer_sessions").cast("double"),
         F.col("label").cast("int"),
     )
 

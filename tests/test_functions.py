@@ -34,6 +34,9 @@ def test_mixed_timestamps(spark):
         "2025-03-01": (dt.datetime(2025, 3, 1), False),
         "01/03/2025 14:22": (dt.datetime(2025, 3, 1, 14, 22), False),
         "01/03/2025": (dt.datetime(2025, 3, 1), False),
+        "01/03/2025 14:22:33": (dt.datetime(2025, 3, 1, 14, 22), False),
+        "01/03/2025 14:22:73": (None, True),
+        "2025-03-01T14:22:05.1234567": (dt.datetime(2025, 3, 1, 14, 22, 5, 123456), False),
         "1740838925": (dt.datetime(2025, 3, 1, 14, 22, 5), False),
         "31/02/2025 10:00": (None, True),
         "2025-02-30T08:00:00": (None, True),

@@ -24,10 +24,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def scale(request, data_dir):
     import os
 
-    root = os.path.join(data_dir, request.param) if request.param != "odd" else os.path.join(
-        os.path.dirname(data_dir.rstrip("/")) if os.path.basename(data_dir.rstrip("/")) != "testdata" else data_dir,
-        "odd",
-    )
+    root = os.path.join(data_dir, request.param)
     if not os.path.exists(root):
         pytest.skip(f"no tables at {root}")
     return root, duck(root)
