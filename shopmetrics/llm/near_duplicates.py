@@ -16,6 +16,8 @@ from shopmetrics.operators.graph import components
 
 HASHES, ROWS, BITS = 128, 4, 4
 BANDS = HASHES // ROWS
+# Different representatives that buckets of the same documents choose between.
+REPRESENTATIVES = 8
 _rng = np.random.default_rng(21)
 FACTORS = _rng.integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1)
 SHIFTS = _rng.integers(0, 1 << 32, HASHES, np.uint32)
@@ -141,9 +143,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     Documents with equal sets form a class, for which its smallest id stands.
     Classes that agree on any band of MinHash minima share a bucket and are
     candidates. They are tested in two steps that keep the work of a large group
-    small: first every class of a bucket against one other; then those still
-    outside the bucket's largest group against all others of the bucket. So no
-    link between different groups is lost.
+    small: first every class of a bucket against its representative; then those
+    still outside the bucket's largest group against all others of the bucket. So
+    no link between different groups is lost. Buckets take turns in whom they
+    choose, so that a class that shares several buckets with a large group but is
+    unlike one of its members meets others before the second step.
 
     A pair at the threshold goes unseen with a chance of about 4 in 100,000.
     Texts that are null, empty or without words link with nothing. Rows that
@@ -164,8 +168,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     shared = likely_members(places, "bucket", several).join(several, "bucket").join(classes.select("id", "planes"), "id")
     shared = stored(shared.withColumn("component", F.col("id")), "shared-buckets")
 
+    turn = F.xxhash64("id", F.pmod("bucket", F.lit(REPRESENTATIVES)))
     row = F.struct("id", "component", "planes")
-    first = shared.groupBy("bucket").agg(F.min(row).alias("other")).select("bucket", "other.*")
+    first = shared.groupBy("bucket").agg(F.min_by(row, turn).alias("other")).select("bucket", "other.*")
     tested = stored(_pairs(shared, first, percent), "first-pairs")
     links = stored(_confirmed(tested, texts, percent), "first-links")
 
