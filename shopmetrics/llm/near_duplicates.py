@@ -14,8 +14,9 @@ from shopmetrics.llm.shingles import BASE, WIDTH, mix, shingle_hashes, text_byte
 from shopmetrics.llm.storage import stored
 from shopmetrics.operators.graph import components
 
-HASHES, ROWS, BITS = 128, 4, 4
-BANDS = HASHES // ROWS
+# Bands are made of the first minima; the low bits of all of them estimate similarity.
+HASHES, BITS = 1024, 1
+BANDS, ROWS = 32, 4
 # Different representatives that buckets of the same documents choose between.
 REPRESENTATIVES = 8
 _rng = np.random.default_rng(21)
@@ -39,14 +40,17 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band keys from the minima of all hash functions, and the packed low bits of the minima.
 
     Bit plane ``i`` holds bit ``i`` of every minimum, 64 of them to a number,
-    so that two signatures compare by a few bit operations.
+    so that two signatures compare by a few bit operations. Minima are mixed
+    first, as their own lowest bits repeat those of the shingles.
     """
     minima = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     high = (shingles >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(high), 2048):
-        minima = np.minimum(minima, (high[start : start + 2048, None] * FACTORS + SHIFTS).min(axis=0))
-    bands = mix((minima.reshape(BANDS, ROWS).astype(np.uint64) * BAND_PLACES).sum(axis=1, dtype=np.uint64))
-    planes = np.packbits([(minima >> np.uint32(i)) & 1 for i in range(BITS)], axis=1).view(np.int64).ravel()
+    for start in range(0, len(high), 128):
+        minima = np.minimum(minima, (high[start : start + 128, None] * FACTORS + SHIFTS).min(axis=0))
+    banded = minima[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
+    bands = mix((banded * BAND_PLACES).sum(axis=1, dtype=np.uint64))
+    low = mix(minima.astype(np.uint64))
+    planes = np.packbits([(low >> np.uint64(i)) & np.uint64(1) for i in range(BITS)], axis=1).view(np.int64).ravel()
     return bands.view(np.int64), planes
 
 
@@ -100,8 +104,9 @@ def estimated_similarity(left: str, right: str) -> Column:
 
 def _likely(left: str, right: str, percent: int) -> Column:
     """Whether the estimate is less than four standard errors below the threshold."""
-    share = percent / 100
-    slack = 4 * (share * (1 - share) / HASHES) ** 0.5 / (1 - 2.0**-BITS)
+    share, chance = percent / 100, 2.0**-BITS
+    agree = share + (1 - share) * chance
+    slack = 4 * (agree * (1 - agree) / HASHES) ** 0.5 / (1 - chance)
     return estimated_similarity(left, right) >= share - slack
 
 
