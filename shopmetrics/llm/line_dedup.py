@@ -59,6 +59,8 @@ def line_tokens(text: str, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     A token is a run of five words. Its number starts with the frequency of
     its rarest word, which bounds its own, so that sorting sorts by rarity.
+    A line of one to four words has all its words as its only token; such
+    tokens alone have the highest bit set.
     """
     data = text_bytes(text)
     starts, words = word_hashes(data)
@@ -70,7 +72,15 @@ def line_tokens(text: str, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndar
         np.minimum(rarest, known[i : i + count], out=rarest)
     token = (rarest << np.uint64(56)) | (shingle_hashes(words) >> np.uint64(8))
     within = line[:count] == line[len(line) - count :]
-    line, token = line[:count][within], token[within]
+    firsts = np.flatnonzero(np.diff(line, prepend=-1))
+    sizes = np.diff([*firsts, len(line)])
+    lines, tokens = [line[:count][within]], [token[within]]
+    for width in range(1, WIDTH):
+        short = firsts[sizes == width]
+        whole = words[short[:, None] + np.arange(width)].ravel()
+        lines.append(line[short])
+        tokens.append(shingle_hashes(whole, width)[::width] | np.uint64(1 << 63))
+    line, token = np.concatenate(lines), np.concatenate(tokens)
     order = np.lexsort((token, line))
     line, token = line[order], token[order]
     fresh = np.ones(len(line), bool)
@@ -101,10 +111,12 @@ def prefix_postings(docs: DataFrame, frequencies: np.ndarray, percent: int) -> D
 
     Two sets that are similar enough share a token among their first
     ``size - needed + 1``, where ``needed`` is the least they have in common.
+    A set so small that one token more or less is too much of a difference is
+    similar to equal sets only, for which the digest is enough.
     """
 
     def emit(doc, line_no, starts, sizes, token):
-        length = sizes + (-sizes * percent // 100) + 2
+        length = np.where(100 * sizes < percent * (sizes + 1), 1, sizes + (-sizes * percent // 100) + 2)
         row = np.repeat(np.arange(len(starts)), length)
         place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length) - 1
         digest = np.add.reduceat(mix(token.view(np.uint64)), starts).view(np.int64)
@@ -198,10 +210,11 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Documents without the lines that nearly repeat an earlier line.
 
     Earlier means in a document with a smaller doc_id, or further up in the
-    same one. Lines of fewer than five words stay, as do documents without an
-    id. A null text stays null. Rows that repeat a document count as one and
-    are treated alike. Returns the given columns with the shortened text, and
-    removed_lines, their number.
+    same one. Lines of one to four words go if an earlier line has the same
+    words. Lines without words stay, as do documents without an id. A null text
+    stays null. Rows that repeat a document count as one and are treated alike.
+    Returns the given columns with the shortened text, and removed_lines, their
+    number.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     removed = (

@@ -67,7 +67,7 @@ def test_repeated_lines_equal_brute_force(spark):
     for doc, text, *_ in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
-            tokens = shingles(line.lower().split()) if len(line.split()) >= 5 else set()
+            tokens = shingles(line.lower().split())
             if not any(similar(tokens, other) for other in earlier):
                 kept.append(line)
             earlier.append(tokens)
@@ -80,6 +80,14 @@ def test_repeated_lines_equal_brute_force(spark):
     assert sum(row.removed_lines for row in got) > 50
 
 
+def test_repeated_short_lines_go_and_blank_lines_stay(spark):
+    first = "Home\n\nread more\none two three\none two three four\n"
+    second = "home\n\nRead  more\nmore read\none two three four\none two three\n \none two"
+    docs = spark.createDataFrame([(1, first, 1, None), (2, second, 1, None), (3, first, 1, None)], SCHEMA)
+    got = {row.doc_id: (row.text, row.removed_lines) for row in remove_repeated_lines(docs).collect()}
+    assert got == {1: (first, 0), 2: ("\nmore read\n \none two", 4), 3: ("\n", 4)}
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(none).count() == 0
