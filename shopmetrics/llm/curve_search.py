@@ -99,8 +99,9 @@ def nearest_neighbours(
     """Each query's ``k`` nearest rows found, by largest inner product.
 
     All rows are ordered along ``curves`` Hilbert curves. Each order is cut by
-    key range into ``windows`` windows of equal size, and a query meets the
-    rows of its own window and of the two beside it. What the curves find is
+    key range into ``windows`` windows of equal size, or fewer where many rows
+    share a key, and a query meets the rows of its own window and of the two
+    beside it. What the curves find is
     merged and ranked by the inner product of the original vectors.
 
     The work is ``3 * curves / windows`` of an exhaustive search. The defaults
@@ -120,7 +121,7 @@ def nearest_neighbours(
         *[
             F.struct(
                 F.lit(c).alias("curve"),
-                sum((F.get("keys", F.lit(c)) >= cut).cast("int") for cut in cuts[c] or [0]).alias("window"),
+                sum((F.get("keys", F.lit(c)) >= cut).cast("int") for cut in set(cuts[c] or [0])).alias("window"),
             )
             for c in range(curves)
         ]

@@ -69,3 +69,10 @@ def test_neighbours_found_are_exact_and_mostly_complete(spark):
     assert len(found) / len(true) >= 0.9
     assert all(abs(got[pair] - true[pair]) < 1e-12 for pair in found)
     assert not {10080, 10040, 10020} & {v for _, v in got}
+
+
+def test_rows_on_both_sides_of_many_equal_vectors_find_them(spark):
+    angles = [0.0] * 100 + [side * 0.01 * step for step in range(1, 101) for side in (-1, 1)]
+    docs = spark.createDataFrame([(i, [math.cos(a), math.sin(a)], None) for i, a in enumerate(angles)], SCHEMA)
+    got = nearest_neighbours(docs, F.col("id").isin(100, 101), curves=1, dims=1, bits=20).where("vec_id < 100")
+    assert {r.query_id for r in got.collect()} == {100, 101}
