@@ -293,29 +293,22 @@ def rebuild_kpi_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 # incremental maintenance
-# Delivery days applied per step by the registered jobs; any grouping gives
-# the same final tables, and fewer steps means fewer small Spark jobs.
-DAYS_PER_BATCH = 92
-
-
 def merge_customer_deliveries(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     path = f"{new_work_dir(spark, 'customers-current')}"
-    return incremental.merge_customer_deliveries(spark, w.customer_records, path, DAYS_PER_BATCH)
+    return incremental.merge_customer_deliveries(spark, w.customer_records, path)
 
 
 def merge_order_status_updates(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     path = f"{new_work_dir(spark, 'order-status')}"
-    return incremental.merge_order_status_updates(spark, w.order_records, path, DAYS_PER_BATCH)
+    return incremental.merge_order_status_updates(spark, w.order_records, path)
 
 
 def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     path = f"{new_work_dir(spark, 'fct-orders-incremental')}"
-    return incremental.incremental_fct_orders(
-        spark, w.customer_records, w.product_records, w.order_records, path, DAYS_PER_BATCH
-    )
+    return incremental.incremental_fct_orders(spark, w.customer_records, w.product_records, w.order_records, path)
 
 
 # customers and models
