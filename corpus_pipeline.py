@@ -36,7 +36,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop lines that nearly repeat an earlier line, and documents of which nothing is left."""
     shortened = remove_repeated_lines(docs)
-    return _recounted(shortened.where("removed_lines = 0 or trim(text) <> ''"), docs)
+    return _recounted(shortened.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"(?U)\S")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

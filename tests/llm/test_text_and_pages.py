@@ -126,6 +126,14 @@ def test_url_decisions_reach_aliases(spark):
     }
 
 
+def test_copies_left_with_blank_lines_are_dropped(spark):
+    text = "one two three four five\n\nHome\n \t\r\n\u3000\nsix seven eight nine ten"
+    rows = [(1, text, 0), (2, text, 0), (3, "\n", 0), (4, None, 0), (5, f"{text}\nnew", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {row.doc_id: row.text for row in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {1: text, 3: "\n", 4: None, 5: "\n \t\r\nnew"}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     root = f"{data_dir}/sf0.001"
