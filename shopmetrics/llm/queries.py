@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from shopmetrics.llm.curve_search import nearest_neighbours
 from shopmetrics.llm.exact_search import exact_top_k
+from shopmetrics.llm.fill_in_middle import fill_in_middle, restored_text
 from shopmetrics.llm.line_dedup import remove_repeated_lines
 from shopmetrics.llm.near_duplicates import near_duplicate_groups
 from shopmetrics.llm.packing import pack_documents
 from shopmetrics.llm.quality_model import fit_quality_model, quality_score
 from shopmetrics.llm.secret_scan import find_secrets
+from shopmetrics.llm.signature_join import similar_document_groups
 from shopmetrics.llm.url_filter import UrlRule, filter_urls
 from shopmetrics.llm.warc_archive import archive_round_trip
+from shopmetrics.llm.whitening import whiten
 from shopmetrics.llm.word_bpe import encode_and_decode
 from shopmetrics.llm.workers import ship_package
 from shopmetrics.sources import feeds
@@ -122,3 +125,43 @@ def word_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the 16 leading components, with unit variance: one row for each component.
+
+    Components are rounded down to 64ths first. A vector with a null or
+    non-finite component, or one too great for that, is left out.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.try_add(F.floor(64 * x.cast("double")), F.lit(1_000_000)))
+    rows = read_table(spark, root, "embeddings").where(finite).select("vec_id", steps.alias("embedding"))
+    white = whiten(rows, components=16)
+    return white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "one")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.col("fitted_rows").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.col("one.whitened").alias("whitened"),
+        F.col("one.explained").alias("explained"),
+        "identity_error",
+    )
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How each text was rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    changed = fill_in_middle(read_table(spark, root, "documents"))
+    return changed.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents with nearly the same four-word shingles that each document belongs to."""
+    return similar_document_groups(read_table(spark, root, "documents"))
