@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,9 @@ from shopmetrics.operators.graph import components
 
 # Words in a shingle.
 WIDTH = 4
-# Shingles are counted in this many groups by hash, whatever the vocabulary.
-COUNT_GROUPS = 1 << 18
 # Shingles that one side of a comparison task holds at most, one document excepted.
 CELL_SHINGLES = 1 << 20
-# Documents of a neighbourhood that all others are compared with first.
+# Documents of a large neighbourhood that all others are compared with first.
 REPRESENTATIVES = 16
 # Children of a tree node, and bits of a signature for each shingle of the largest document.
 FANOUT, BITS = 4, 16
@@ -41,75 +40,66 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(x.sum(dtype=np.uint64).view(np.int64).item() for x in (mix(shingles ^ BASE), mix(shingles)))
 
 
-def _prints_and_counts(docs: DataFrame) -> DataFrame:
-    """In one pass over the texts: a row per document with the size and digests
-    of its set, and rows (shingle_group, shingles) that count all shingles."""
-    fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.int64()), ("digest2", pa.int64())]
-    fields += [("shingle_group", pa.int32()), ("shingles", pa.int64())]
-    schema = pa.schema(fields)
+def size_levels(percent: int, largest: int) -> list[int]:
+    """Where each range of set sizes starts, up to the one after ``largest``'s.
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNT_GROUPS, np.int64)
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                s = shingle_set(text)
-                np.add.at(counts, (s % np.uint64(COUNT_GROUPS)).astype(np.int64), 1)
-                rows.append((doc, len(s), *_digest(s)))
-            if rows:
-                columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], schema=schema)
-        groups = np.flatnonzero(counts)
-        nothing = [pa.nulls(len(groups), pa.int64())] * 4
-        yield pa.RecordBatch.from_arrays([*nothing, pa.array(groups, pa.int32()), pa.array(counts[groups])], schema=schema)
-
-    return docs.mapInArrow(
-        convert, "doc_id long, n_shingles long, digest long, digest2 long, shingle_group int, shingles long"
-    )
-
-
-def _frequencies(counted: DataFrame) -> np.ndarray:
-    """The binary logarithm of how many shingles of all documents fall in each group."""
-    rows = counted.where("shingle_group is not null").groupBy("shingle_group").agg(F.sum("shingles")).collect()
-    frequencies = np.zeros(COUNT_GROUPS, np.uint8)
-    for group, count in rows:  # at most COUNT_GROUPS rows
-        frequencies[group] = int(count).bit_length()
-    return frequencies
+    A similar set is at most in the next range.
+    """
+    starts = [1]
+    while starts[-2:][0] <= largest:
+        starts.append(-(-starts[-1] * 100**2 // percent**2))
+    return starts
 
 
-def _postings(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
-    """(token, class, size): the rarest shingles of each document's set.
+def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, at least one of which any similar, unequal set has as well.
 
-    Two sets that are similar enough share a shingle among their first
-    ``size - needed + 1`` in any common order, where ``needed`` is the least
-    they have in common. The order puts rare shingles first, so that a passage
-    of very many documents brings few of them together. A set too small to
-    differ from a similar one has no postings, as its equals are known by digest.
+    Similar sets of one size range differ in a limited number of shingles. Cut
+    by hash into more parts than that, they have a part in common. A set near
+    the end of its range is cut as the next one's are, too. Parts without
+    shingles are left out where a set has so few of them that two similar ones
+    must share another part. A set too small to differ from a similar one has
+    no signatures, as its equals are known by digest.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+    size = len(shingles)
+    if 100 * size < percent * (size + 1):
+        return np.empty(0, np.uint64)
+    starts, mixed, found = size_levels(percent, size), mix(shingles ^ BASE), []
+    own = bisect_right(starts, size) - 1
+    for level in (own, own + 1) if 100 * size >= percent * starts[own + 1] else (own,):
+        largest = -(-starts[level] * 100**2 // percent**2) - 1
+        differing = 2 * largest * (100 - percent) // (100 + percent)
+        spare = 2 + differing // 12
+        parts = np.arange(differing + spare, dtype=np.uint64)
+        first = np.searchsorted(shingles, parts * np.uint64(-(-(1 << 64) // len(parts))))
+        filled = np.diff(first, append=size) > 0
+        names = mix(parts + np.uint64(level << 40))
+        found.append(mix(np.add.reduceat(mixed, first[filled]) + names[filled]))
+        if len(parts) - filled.sum() >= spare:
+            found.append(mix(names[~filled]))
+    return np.concatenate(found)
+
+
+def _prints(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, digest, digest2, signatures) of each text's set."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
-                tokens, classes, sizes = [np.empty(0, np.int64)], [], []
-                for text in batch.column(1).slice(start, 256).to_pylist():
-                    s = shingle_set(text)
-                    if 100 * len(s) < percent * (len(s) + 1):
-                        continue
-                    rarity = shared.value[(s % np.uint64(COUNT_GROUPS)).astype(np.int64)]
-                    first = np.argsort(rarity, kind="stable")[: len(s) + (-len(s) * percent // 100) + 1]
-                    tokens.append(s[first].view(np.int64))
-                    classes.append(_digest(s)[0])
-                    sizes.append(len(s))
-                lengths = [len(t) for t in tokens[1:]]
+                part = batch.slice(start, 256)
+                sets = [shingle_set(text) for text in part.column(1).to_pylist()]
+                digests = [_digest(s) for s in sets]
                 columns = [
-                    np.concatenate(tokens),
-                    np.repeat(np.array(classes, np.int64), lengths),
-                    np.repeat(np.array(sizes, np.int32), lengths),
+                    part.column(0),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([d for d, _ in digests], pa.int64()),
+                    pa.array([d for _, d in digests], pa.int64()),
+                    pa.array([part_signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "class", "size"])
+                names = ["doc_id", "n_shingles", "digest", "digest2", "signatures"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.mapInArrow(convert, "token long, class long, size int")
+    return docs.mapInArrow(convert, "doc_id long, n_shingles long, digest long, digest2 long, signatures array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -197,38 +187,35 @@ def candidate_pairs(left: SignatureTree, right: SignatureTree, percent: int) ->
         stack.append((up, up2, i[keep], j[keep]))
 
 
-def _links_of_cell(percent: int):
-    """Links that join the groups of a task's documents; pairs within a group are not repeated."""
+def _links_between(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join the groups of two tables' documents; pairs within a group are not repeated."""
 
-    def sides(table: pa.Table) -> tuple[list[int], list[np.ndarray], np.ndarray]:
+    def side(table: pa.Table) -> tuple[list[int], list[np.ndarray], np.ndarray]:
         shingles = table.column("shingles").combine_chunks()
         offsets = np.asarray(shingles.offsets)
         values = np.asarray(shingles.values).view(np.uint64)
         sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         return table.column("class").to_pylist(), sets, table.column("group").to_numpy()
 
-    def cell(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = []
-        if len(left) and len(right):
-            (a, sets, groups), (b, sets2, groups2) = sides(left), sides(right)
-            largest = max(max(map(len, sets)), max(map(len, sets2)))
-            bits = max(64, 1 << (BITS * largest - 1).bit_length())
-            trees = SignatureTree(sets, groups, bits), SignatureTree(sets2, groups2, bits)
-            groups, groups2 = groups.copy(), groups2.copy()
-            for i, j in candidate_pairs(*trees, percent):
-                if groups[i] == groups2[j]:
-                    continue
-                x, y = sorted((sets[i], sets2[j]), key=len)
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                if 100 * common >= percent * (len(x) + len(y) - common):
-                    found.append((a[i], b[j]))
-                    old, new = groups[i], groups2[j]
-                    groups[groups == old] = new
-                    groups2[groups2 == old] = new
-        columns = zip(*found) if found else ([], [])
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
-
-    return cell
+    found = []
+    if len(left) and len(right):
+        (a, sets, groups), (b, sets2, groups2) = side(left), side(right)
+        largest = max(max(map(len, sets)), max(map(len, sets2)))
+        bits = max(64, 1 << (BITS * largest - 1).bit_length())
+        trees = SignatureTree(sets, groups, bits), SignatureTree(sets2, groups2, bits)
+        groups, groups2 = groups.copy(), groups2.copy()
+        for i, j in candidate_pairs(*trees, percent):
+            if groups[i] == groups2[j]:
+                continue
+            x, y = sorted((sets[i], sets2[j]), key=len)
+            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            if 100 * common >= percent * (len(x) + len(y) - common):
+                found.append((a[i], b[j]))
+                old, new = groups[i], groups2[j]
+                groups[groups == old] = new
+                groups2[groups2 == old] = new
+    columns = zip(*found) if found else ([], [])
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
 
 def _compare(queries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
@@ -252,19 +239,20 @@ def _compare(queries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
 
     left = dealt(queries, "q", "o").groupBy("home", "q", "o")
     right = dealt(others, "o", "q").groupBy("home", "q", "o")
-    return left.cogroup(right).applyInArrow(_links_of_cell(percent), "a long, b long")
+    return left.cogroup(right).applyInArrow(lambda a, b: _links_between(a, b, percent), "a long, b long")
 
 
 def _neighbourhoods(postings: DataFrame, percent: int) -> DataFrame:
     """(home, class, size, own): in which neighbourhoods each document is compared.
 
-    A document's own neighbourhood is its most shared posted shingle, together
-    with its order of size. It also visits that of any document with which it
-    shares another such shingle, unless the other comes to it, so every two
-    documents with a common posting meet, without a pair being written.
+    ``postings`` names the parts (token) of each document's set. Its own
+    neighbourhood is its most shared part, together with its order of size. It
+    also visits that of any document with which it shares another part, unless
+    the other comes to it, so every two documents with a common part meet,
+    without a pair being written.
     """
     sharing = postings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("members"))
-    sharing = stored(sharing.where("low <> high").select("token", "members"), "shared-shingles")
+    sharing = stored(sharing.where("low <> high").select("token", "members"), "shared-parts")
     shared = likely_members(postings, "token", sharing.select("token")).distinct().join(sharing, "token")
     shared = stored(shared, "shared-postings")
     magnitude = F.floor(F.log2("size")).cast("int")
@@ -279,9 +267,9 @@ def _neighbourhoods(postings: DataFrame, percent: int) -> DataFrame:
     return placed.select("home", "class", "size", F.lit(True).alias("own")).distinct().union(visits)
 
 
-def _class_links(docs: DataFrame, frequencies: np.ndarray, prints: DataFrame, percent: int) -> DataFrame:
+def _class_links(docs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between different sets that are similar enough, enough of them to join every group."""
-    postings = stored(_postings(docs, frequencies, percent), "rare-shingles")
+    postings = prints.select(F.explode("signatures").alias("token"), F.col("digest").alias("class"), F.col("n_shingles").alias("size"))
     places = stored(_neighbourhoods(postings, percent), "neighbourhoods")
     needed = places.select("class").distinct()
     first = likely_members(prints, "digest", needed).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
@@ -289,6 +277,19 @@ def _class_links(docs: DataFrame, frequencies: np.ndarray, prints: DataFrame, pe
     texts = likely_members(docs, "doc_id", first).join(first, "doc_id", "left_semi")
     sets = stored(_sets(texts).dropDuplicates(["class"]).drop("size"), "compared-sets")
 
+    sizes = places.groupBy("home").agg(F.sum("size").alias("shingles"))
+    large = stored(sizes.where(F.col("shingles") > CELL_SHINGLES).select("home"), "large-neighbourhoods")
+    members = places.join(sets, "class").withColumn("group", F.col("class"))
+    within = members.select("home", "class", "group", "shingles").join(large, "home", "left_anti").groupBy("home")
+    links = stored(within.applyInArrow(lambda a: _links_between(a, a, percent), "a long, b long"), "neighbourhood-links")
+    if large.isEmpty():
+        return links
+    return links.union(_links_of_large(places.join(large, "home", "left_semi"), sets, percent))
+
+
+def _links_of_large(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links in neighbourhoods too large for one task: all documents are compared
+    with a few of them first, then those outside the largest group with all."""
     turn = Window.partitionBy("home").orderBy(F.desc("own"), F.xxhash64("class"))
     chosen = places.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= REPRESENTATIVES).drop("turn")
     members = places.join(sets, "class").withColumn("group", F.col("class"))
@@ -308,13 +309,14 @@ def _class_links(docs: DataFrame, frequencies: np.ndarray, prints: DataFrame, pe
 def similar_document_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that share at least ``percent`` % of their four-word shingles, directly or through others.
 
-    The join is exact. Documents with equal sets count as one. Those that share
-    one of their rarest shingles meet in neighbourhoods, where two signature
-    trees are traversed together: a pair of nodes is left as soon as the
-    combined bitmaps and size ranges show that nothing below can be similar
-    enough. All documents of a neighbourhood are first compared with a few of
-    them, then only those outside its largest group with all, so that a large
-    group of copies is linear work.
+    The join is exact. Documents with equal sets count as one. Sets are cut by
+    hash into more parts than similar sets have differences, so these share a
+    whole part and meet in a neighbourhood. There two signature trees are
+    traversed together: a pair of nodes is left as soon as the combined bitmaps
+    and size ranges show that nothing below can be similar enough. A
+    neighbourhood too large for one task is first compared with a few of its
+    documents, then only those outside its largest group with all, so that a
+    large group of copies is linear work.
 
     Texts that are null, empty or without words link with nothing. Rows that
     repeat an id are one node, linked by the text of any of them. A row without
@@ -323,10 +325,9 @@ def similar_document_groups(docs: DataFrame, percent: int = 85, id_col: str = "d
     smallest id.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    counted = stored(_prints_and_counts(texts), "document-sets")
-    prints = counted.where("shingle_group is null").drop("shingle_group", "shingles")
+    prints = stored(_prints(texts, percent), "document-sets")
     named = prints.where("n_shingles > 0 and doc_id is not null")
-    links = _class_links(texts.where("doc_id is not null"), _frequencies(counted), named, percent)
+    links = _class_links(texts.where("doc_id is not null"), named, percent)
 
     firsts = named.groupBy("digest", "digest2").agg(F.min("doc_id").alias("first"))
     copies = named.join(firsts, ["digest", "digest2"]).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from shopmetrics.llm import signature_join
-from shopmetrics.llm.signature_join import SignatureTree, candidate_pairs, similar_document_groups
+from shopmetrics.llm.signature_join import SignatureTree, candidate_pairs, part_signatures, similar_document_groups
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -79,5 +79,17 @@ def test_trees_lose_no_similar_pair():
     assert len(found) < len(sets[::2]) * len(sets[1::2]) / 2
 
 
+def test_similar_sets_have_a_part_in_common():
+    rng = np.random.default_rng(5)
+    for size in [*range(1, 60), *rng.integers(60, 3000, 300)]:
+        # Swap as many shingles, or drop as many, as the threshold allows.
+        swapped, dropped = size * 15 // 185, size * 15 // 100
+        whole = rng.integers(0, 1 << 63, size + swapped, np.uint64) * np.uint64(2)
+        for one, other in ((whole[:size], whole[swapped:]), (whole[:size], whole[: size - dropped])):
+            one, other = np.unique(one), np.unique(other)
+            if len(one) != len(np.intersect1d(one, other)):
+                assert len(np.intersect1d(part_signatures(one, 85), part_signatures(other, 85)))
+
+
 def test_no_documents(spark):
     assert similar_document_groups(spark.createDataFrame([], SCHEMA)).count() == 0
