@@ -102,23 +102,6 @@ def _prints(docs: DataFrame, percent: int) -> DataFrame:
     return docs.mapInArrow(convert, "doc_id long, n_shingles long, digest long, digest2 long, signatures array<long>")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """(class, size, shingles) of each text."""
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                sets = [shingle_set(text) for text in batch.column(1).slice(start, 256).to_pylist()]
-                columns = [
-                    pa.array([_digest(s)[0] for s in sets], pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int32()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["class", "size", "shingles"])
-
-    return docs.mapInArrow(convert, "class long, size int, shingles array<long>")
-
-
 class SignatureTree:
     """Documents as leaves of a tree whose nodes know what lies below them.
 
@@ -191,15 +174,14 @@ def _links_between(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
     """Links (a, b) that join the groups of two tables' documents; pairs within a group are not repeated."""
 
     def side(table: pa.Table) -> tuple[list[int], list[np.ndarray], np.ndarray]:
-        shingles = table.column("shingles").combine_chunks()
-        offsets = np.asarray(shingles.offsets)
-        values = np.asarray(shingles.values).view(np.uint64)
-        sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        return table.column("class").to_pylist(), sets, table.column("group").to_numpy()
-
-    found = []
-    if len(left) and len(right):
-        (a, sets, groups), (b, sets2, groups2) = side(left), side(right)
+        rows = zip(table.column("class").to_pylist(), map(shingle_set, table.column("text").to_pylist()), table.column("group").to_pylist())
+        # Where rows repeat an id, the other texts of that id came along.
+        rows = [row for row in rows if _digest(row[1])[0] == row[0]]
+        return [c for c, _, _ in rows], [s for _, s, _ in rows], np.array([g for _, _, g in rows], np.int64)
+
+    found, (a, sets, groups) = [], side(left)
+    b, sets2, groups2 = (a, sets, groups) if right is left else side(right)
+    if a and b:
         largest = max(max(map(len, sets)), max(map(len, sets2)))
         bits = max(64, 1 << (BITS * largest - 1).bit_length())
         trees = SignatureTree(sets, groups, bits), SignatureTree(sets2, groups2, bits)
@@ -233,9 +215,9 @@ def _compare(queries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64("class"), F.col(f"{own}_parts")).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
-        columns = ["home", part.alias(own), every.alias(other), "class", "group", "shingles"]
+        columns = ["home", part.alias(own), every.alias(other), "class", "group", "text"]
         # Both sides may stem from one frame, so each gets columns of its own.
-        return df.join(cut, "home").select(*columns).toDF("home", own, other, "class", "group", "shingles")
+        return df.join(cut, "home").select(*columns).toDF("home", own, other, "class", "group", "text")
 
     left = dealt(queries, "q", "o").groupBy("home", "q", "o")
     right = dealt(others, "o", "q").groupBy("home", "q", "o")
@@ -251,10 +233,10 @@ def _neighbourhoods(postings: DataFrame, percent: int) -> DataFrame:
     the other comes to it, so every two documents with a common part meet,
     without a pair being written.
     """
-    sharing = postings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("members"))
-    sharing = stored(sharing.where("low <> high").select("token", "members"), "shared-parts")
-    shared = likely_members(postings, "token", sharing.select("token")).distinct().join(sharing, "token")
-    shared = stored(shared, "shared-postings")
+    sharing = postings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    sharing = stored(sharing.where("low <> high").select("token"), "shared-parts")
+    shared = stored(likely_members(postings, "token", sharing).distinct().join(sharing, "token"), "shared-postings")
+    shared = shared.join(shared.groupBy("token").agg(F.count("*").alias("members")), "token")
     magnitude = F.floor(F.log2("size")).cast("int")
     homes = shared.groupBy("class", "size").agg(F.max(F.struct("members", "token")).alias("most"))
     homes = homes.select("class", F.xxhash64("most.token", magnitude).alias("home"))
@@ -267,43 +249,50 @@ def _neighbourhoods(postings: DataFrame, percent: int) -> DataFrame:
     return placed.select("home", "class", "size", F.lit(True).alias("own")).distinct().union(visits)
 
 
+def _with_texts(places: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``places`` with a text of each one's class. Texts are moved once, however many places they have."""
+    at = F.collect_list(F.struct(*[c for c in places.columns if c != "class"])).alias("places")
+    wanted = stored(places.join(firsts, "class").groupBy("doc_id", "class").agg(at), "compared-documents")
+    texts = likely_members(docs, "doc_id", wanted.select("doc_id")).join(wanted, "doc_id")
+    return texts.select("class", "text", F.inline("places"))
+
+
 def _class_links(docs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between different sets that are similar enough, enough of them to join every group."""
     postings = prints.select(F.explode("signatures").alias("token"), F.col("digest").alias("class"), F.col("n_shingles").alias("size"))
-    places = stored(_neighbourhoods(postings, percent), "neighbourhoods")
-    needed = places.select("class").distinct()
-    first = likely_members(prints, "digest", needed).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    first = stored(first.join(needed, F.col("digest") == F.col("class")).select("doc_id"), "compared-documents")
-    texts = likely_members(docs, "doc_id", first).join(first, "doc_id", "left_semi")
-    sets = stored(_sets(texts).dropDuplicates(["class"]).drop("size"), "compared-sets")
+    places = stored(_neighbourhoods(postings, percent).withColumn("group", F.col("class")), "neighbourhoods")
+    firsts = likely_members(prints, "digest", places.select("class")).groupBy(F.col("digest").alias("class")).agg(F.min("doc_id").alias("doc_id"))
+    firsts = stored(firsts, "first-documents")
 
     sizes = places.groupBy("home").agg(F.sum("size").alias("shingles"))
     large = stored(sizes.where(F.col("shingles") > CELL_SHINGLES).select("home"), "large-neighbourhoods")
-    members = places.join(sets, "class").withColumn("group", F.col("class"))
-    within = members.select("home", "class", "group", "shingles").join(large, "home", "left_anti").groupBy("home")
+    within = _with_texts(places.join(large, "home", "left_anti").select("home", "class", "group"), firsts, docs).groupBy("home")
     links = stored(within.applyInArrow(lambda a: _links_between(a, a, percent), "a long, b long"), "neighbourhood-links")
     if large.isEmpty():
         return links
-    return links.union(_links_of_large(places.join(large, "home", "left_semi"), sets, percent))
+    return links.union(_links_of_large(places.join(large, "home", "left_semi"), firsts, docs, percent))
 
 
-def _links_of_large(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_of_large(places: DataFrame, firsts: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links in neighbourhoods too large for one task: all documents are compared
     with a few of them first, then those outside the largest group with all."""
+
+    def compared(queries: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        sides = (df.select("home", "class", "size", "group") for df in (queries, others))
+        return stored(_compare(*(_with_texts(side, firsts, docs) for side in sides), percent), name)
+
     turn = Window.partitionBy("home").orderBy(F.desc("own"), F.xxhash64("class"))
-    chosen = places.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= REPRESENTATIVES).drop("turn")
-    members = places.join(sets, "class").withColumn("group", F.col("class"))
-    chosen = chosen.join(sets, "class").withColumn("group", F.col("class"))
-    links = stored(_compare(members, chosen, percent), "first-links")
+    chosen = places.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= REPRESENTATIVES)
+    links = compared(places, chosen, "first-links")
 
-    groups = components(links, "a", "b").toDF("class", "group")
-    grouped = stored(places.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped")
+    groups = components(links, "a", "b").toDF("class", "joined")
+    grouped = places.join(groups, "class", "left").withColumn("group", F.coalesce("joined", "class"))
+    grouped = stored(grouped, "grouped")
     sizes = grouped.groupBy("home", "group").count()
     main = sizes.groupBy("home").agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
     main = stored(main.where("groups > 1").select("home", F.col("most.group").alias("main")), "divided-neighbourhoods")
-    divided = grouped.join(main, "home").join(sets, "class")
-    outside = divided.where(F.col("group") != F.col("main"))
-    return links.union(stored(_compare(outside.drop("main"), divided.drop("main"), percent), "last-links"))
+    divided = grouped.join(main, "home")
+    return links.union(compared(divided.where(F.col("group") != F.col("main")), divided, "last-links"))
 
 
 def similar_document_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
