@@ -26,11 +26,9 @@ from shopmetrics.plans import (
     quality_suite,
     traffic,
 )
-from shopmetrics.plans.loading import DEFAULT_LOADED_AT
 from shopmetrics.session import new_work_dir, prepare_session
 from shopmetrics.sources import raw
-from shopmetrics.sources.feeds import CUSTOMERS, EVENTS, ORDERS, PRODUCTS
-from shopmetrics.sources.raw import dead_letters, land_click_lines, land_records
+from shopmetrics.sources.feeds import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, Feed, read_feed
 from shopmetrics.warehouse import Warehouse
 
 # The moment freshness is measured at when a job is run without one.
@@ -134,27 +132,32 @@ def approx_stage_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 # loading
-def load_customer_feed(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
-    return land_records(w.customer_records, CUSTOMERS, DEFAULT_LOADED_AT)
+def _load_raw(spark: SparkSession, root: str, feed: Feed, warehouse: str | None) -> DataFrame:
+    """Replace a feed's raw table (and add its dead letters) in a warehouse folder, a new one by default; return the table."""
+    warehouse = warehouse or new_work_dir(spark, f"load-{feed.name}")
+    records = read_feed(prepare_session(spark), root, feed)
+    loading.load_feed(spark, feed, records, f"{warehouse}/raw", f"{warehouse}/dead_letters")
+    return spark.read.parquet(loading.raw_path(f"{warehouse}/raw", feed))
 
 
-def load_product_feed(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
-    return land_records(w.product_records, PRODUCTS, DEFAULT_LOADED_AT)
+def load_customer_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _load_raw(spark, root, CUSTOMERS, warehouse).select(*raw.RAW_COLUMNS)
 
 
-def load_order_feed(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
-    return land_records(w.order_records, ORDERS, DEFAULT_LOADED_AT)
+def load_product_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _load_raw(spark, root, PRODUCTS, warehouse).select(*raw.RAW_COLUMNS)
+
+
+def load_order_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _load_raw(spark, root, ORDERS, warehouse).select(*raw.RAW_COLUMNS)
 
 
-def load_click_lines(spark: SparkSession, root: str) -> DataFrame:
-    return land_click_lines(Warehouse(spark, root).parsed_lines, DEFAULT_LOADED_AT)
+def load_click_lines(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _load_raw(spark, root, EVENTS, warehouse).select(*raw.RAW_EVENT_COLUMNS)
 
 
 def dead_letter_click_lines(spark: SparkSession, root: str) -> DataFrame:
-    return dead_letters(Warehouse(spark, root).parsed_lines)
+    return raw.dead_letters(Warehouse(spark, root).parsed_lines)
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +165,11 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     return raw.load_audit(w.feed_records(), w.parsed_lines)
 
 
-def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Load the four feeds into a fresh warehouse folder; report per feed."""
-    warehouse = new_work_dir(spark, "load-snapshot")
+def load_snapshot(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the four feeds into a warehouse folder, a new one by default; report per feed."""
+    warehouse = warehouse or new_work_dir(spark, "load-snapshot")
     prepare_session(spark)
-    return loading.load_snapshot(spark, root, f"{warehouse}/raw", f"{warehouse}/dead_letters", DEFAULT_LOADED_AT)
+    return loading.load_snapshot(spark, root, f"{warehouse}/raw", f"{warehouse}/dead_letters")
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:

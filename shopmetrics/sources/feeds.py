@@ -56,8 +56,15 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """A stored feed: its text fields, ``source_file`` and arrival time."""
+    """A stored feed: its text fields, ``source_file`` and arrival time.
+
+    A feed stored in a few large row groups is parsed by as few tasks. The
+    setting ``spark.shopmetrics.parseTasks`` deals its records over that many
+    tasks first; unset, no record is moved.
+    """
     df = read_table(spark, root, feed.table)
+    if tasks := spark.conf.get("spark.shopmetrics.parseTasks", None):
+        df = df.repartition(int(tasks))
     if feed is EVENTS:
         return df.select("source_file", "line_no", "line", "received_at")
     return df.select(*feed.fields, "source_file", feed.arrival)
@@ -70,13 +77,15 @@ def feed_schema(feed: Feed) -> T.StructType:
 def read_delimited(spark: SparkSession, path: str, feed: Feed, sep: str = ";", multi_line: bool = False) -> DataFrame:
     """A ``;``-separated CSV feed with a header; every value is text.
 
-    Quoted fields may hold JSON with doubled quotes. Short rows get NULLs and no
-    row is rejected. ``source_file`` is the file each record came from;
-    ``delivered_at`` is that file's modification time. ``multi_line`` stays off
-    unless records span lines, since it stops files from being split.
+    Quoted fields may hold separators and doubled quotes, an empty field is an
+    empty text, and no row is rejected. ``source_file`` is the file each record
+    came from; ``delivered_at`` is that file's modification time. With
+    ``multi_line``, quoted fields may also hold line breaks; each file is then
+    read by one task.
     """
     df = (
         spark.read.schema(feed_schema(feed))
+        .option("lineSep", "\n")
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
@@ -88,7 +97,7 @@ def read_delimited(spark: SparkSession, path: str, feed: Feed, sep: str = ";", m
         .csv(path)
     )
     return df.select(
-        *feed.fields,
+        *[F.coalesce(f, F.lit("")).alias(f) for f in feed.fields],
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias(feed.arrival),
     )

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shopmetrics.functions.json import strip_white
 from shopmetrics.sources.feeds import EVENTS, Feed
@@ -130,12 +129,3 @@ def write_dead_letters(spark: SparkSession, dead: DataFrame, root: str, feed: st
     if rows == 0:
         fs.delete_own(spark, path)
     return rows
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when Parquet data can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
