@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmetrics import daily_run
 from shopmetrics.plans import (
     customers,
     incremental,
@@ -231,6 +232,16 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.daily_refresh(spark, root, new_work_dir(spark, "daily-refresh"))
 
 
+def publish_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all models in the namespaces ``staging`` and ``marts``; report the filled rows of each column."""
+    return pipeline.publish_warehouse_tables(spark, root, new_work_dir(spark, "published"))
+
+
+def daily_run_program(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Start the daily run as a program of its own; report its steps."""
+    return daily_run.start_program(spark, root, warehouse or new_work_dir(spark, "daily-run"))
+
+
 # traffic
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_daily_visitors(Warehouse(spark, root).stg_events)

@@ -1,12 +1,11 @@
-"""The daily run: load, stage, model, check, and publish only what passes.
-
-Raw snapshots are written first. Staging models are published as temporary
-views over persisted DataFrames; dimensions, facts and marts are written as
-tables under their layer, one folder per run. The 45-check suite then runs,
-each check's violating rows are saved (replacing the previous run's), and a
-table is published only when neither it nor anything it is built from has an
-error-level failure. Publishing switches a small pointer file to the run's
-folder, so a failed table leaves its previous version readable.
+"""The daily run: load, build, check, and publish only what passes.
+
+Raw snapshots are written first. Staging models, dimensions, facts and marts
+are then written to a folder of their run. The 45-check suite reads them, each
+failed check's rows are saved, and a model is published only when neither it nor
+anything it is built from has an error-level failure. Publishing switches a
+small pointer file and a name in the catalog to the run's folder, so a failed
+model leaves its previous version readable.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.plans import marts, quality_suite, staging, star
+from shopmetrics.plans import catalog, marts, quality_suite, staging, star
 from shopmetrics.plans.loading import DEFAULT_LOADED_AT, load_snapshot, raw_path
 from shopmetrics.session import prepare_session, run_concurrently
 from shopmetrics.sources import fs
@@ -55,7 +53,7 @@ REPORT_SCHEMA = "table_name string, row_count bigint, error_failures bigint, pub
 
 
 class PipelineFailure(RuntimeError):
-    """The run finished but a mart is empty or has only NULL keys."""
+    """A check failed at error level, or a mart is empty or has only NULL keys."""
 
 
 def _upstream(table: str) -> set[str]:
@@ -81,20 +79,25 @@ def build_waves(names: tuple[str, ...] = MARTS) -> list[list[str]]:
     return waves
 
 
-def layer_path(warehouse: str, layer: str, table: str) -> str:
-    """Folder of a table in its layer; the layer name is trimmed, ``default`` if blank."""
-    namespace = layer.strip() or "default"
-    return f"{warehouse}/{namespace}/{table}"
+def layer_of(table: str) -> tuple[str, str]:
+    """The namespace a model is published in, and whether as a view or a table."""
+    return ("staging", "view") if table in STAGING else ("marts", "table")
 
 
-def publish(spark: SparkSession, warehouse: str, layer: str, table: str, version_path: str) -> None:
-    """Point the published name of a table at one run's folder."""
-    fs.write_text(spark, f"{layer_path(warehouse, layer, table)}/_CURRENT", version_path)
+def _pointer(warehouse: str, table: str) -> str:
+    return f"{warehouse}/published/{layer_of(table)[0]}/{table}"
 
 
-def read_published(spark: SparkSession, warehouse: str, table: str, layer: str = "marts") -> DataFrame:
-    """The published version of a table (the last run that passed its checks)."""
-    current = fs.read_text(spark, f"{layer_path(warehouse, layer, table)}/_CURRENT")
+def publish(spark: SparkSession, warehouse: str, table: str, version_path: str) -> None:
+    """Point a model's published version, and its name in the catalog, at one run's folder."""
+    fs.write_text(spark, _pointer(warehouse, table), version_path)
+    namespace, kind = layer_of(table)
+    catalog.publish_name(spark, namespace, table, version_path, kind)
+
+
+def read_published(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """The published version of a model (of the last run in which it passed), also for sessions with a catalog of their own."""
+    current = fs.read_text(spark, _pointer(warehouse, table))
     if current is None:
         raise FileNotFoundError(f"{table} has never been published")
     return spark.read.parquet(current.strip())
@@ -139,6 +142,74 @@ def _safe(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]+", "_", name)
 
 
+def new_run_id() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6]
+
+
+def build_models(spark: SparkSession, raw_root: str, run_path: str) -> dict[str, DataFrame]:
+    """Write all twelve models, built from the raw tables, below ``run_path``; return them as stored."""
+    tables: dict[str, DataFrame] = {}
+
+    def write(name: str, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
+
+    staged = staging_from_raw(spark, raw_root)
+    for wave in [list(STAGING), *build_waves()]:
+        built = {name: staged[name] if name in staged else _build_marts(tables, name) for name in wave}
+        run_concurrently([lambda n=n: write(n, built[n]) for n in wave])
+        tables |= {name: spark.read.parquet(f"{run_path}/{name}") for name in wave}
+    return tables
+
+
+def save_violations(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """Run the check suite, and save the rows that each check objects to.
+
+    A check without any gets an empty table, so rows of an earlier run don't
+    stay. Returns the number of failed error-level checks per model.
+    """
+    report = {row["check_name"]: row for row in quality_suite.run_suite(tables).collect()}  # one row per check
+    saves = []
+    for check in quality_suite.DEFAULT_SUITE:
+        bad = quality_suite.violations(check, tables)
+        bad = bad if report[check.name]["failures"] else spark.createDataFrame([], bad.schema)
+        saves.append(lambda n=check.name, b=bad: b.write.mode("overwrite").parquet(f"{folder}/{_safe(n)}"))
+    run_concurrently(saves)
+    errors = dict.fromkeys(BUILT_FROM, 0)
+    for row in report.values():
+        errors[row["table_name"]] += row["status"] == "error"
+    return errors
+
+
+def build_and_publish(
+    spark: SparkSession, warehouse: str, gate: bool = True, run_id: str | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Build all models from the raw tables, check them and publish what passes.
+
+    Returns a report row per model (its rows, its error-level checks with
+    violations, and whether it was published: always, with ``gate=False``) and
+    the models of this run.
+    """
+    run_path = f"{warehouse}/builds/{run_id or new_run_id()}"
+    tables = build_models(spark, f"{warehouse}/raw", run_path)
+    errors = save_violations(spark, tables, f"{warehouse}/test_failures")
+    names = (*STAGING, *MARTS)
+    counts = run_concurrently([lambda n=n: tables[n].count() for n in names])
+    rows = []
+    for name, count in zip(names, counts):
+        ok = not gate or all(errors[t] == 0 for t in {name} | _upstream(name))
+        if ok:
+            publish(spark, warehouse, name, f"{run_path}/{name}")
+        rows.append((name, count, errors[name], ok))
+    return spark.createDataFrame(rows, REPORT_SCHEMA), tables
+
+
+def require_healthy_marts(tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`PipelineFailure` when a mart is empty or has only NULL keys."""
+    health = quality_suite.health_report(tables).collect()  # one row per mart
+    if unhealthy := [row["table_name"] for row in health if not row["healthy"]]:
+        raise PipelineFailure(f"unhealthy marts: {', '.join(unhealthy)}")
+
+
 def daily_refresh(
     spark: SparkSession,
     feeds_root: str,
@@ -146,60 +217,25 @@ def daily_refresh(
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     gate: bool = True,
     run_id: str | None = None,
-    fail_on_unhealthy: bool = True,
 ) -> DataFrame:
-    """Run the whole build once; one report row per built table.
+    """Run the whole build once; see :func:`build_and_publish` for the report.
 
-    ``row_count`` is the table's rows, ``error_failures`` the number of its
-    error-level checks with violations, ``published`` whether it was
-    published (always, with ``gate=False``). Raises :class:`PipelineFailure`
-    after publishing when a mart is empty or has only NULL keys.
+    Fails after publishing when a mart is empty or has only NULL keys.
     """
     prepare_session(spark)
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6]
-    raw_root = f"{warehouse}/raw"
-    load_snapshot(spark, feeds_root, raw_root, f"{warehouse}/dead_letters", loaded_at, run_id).collect()
+    run_id = run_id or new_run_id()
+    load_snapshot(spark, feeds_root, f"{warehouse}/raw", f"{warehouse}/dead_letters", loaded_at, run_id)
+    report, tables = build_and_publish(spark, warehouse, gate, run_id)
+    require_healthy_marts(tables)
+    return report
 
-    tables: dict[str, DataFrame] = {}
-    persisted: list[DataFrame] = []
-    for name, df in staging_from_raw(spark, raw_root).items():
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(df)
-        df.createOrReplaceTempView(name)
-        tables[name] = df
-
-    built_paths = {name: f"{layer_path(warehouse, 'marts', name)}/run_id={run_id}" for name in MARTS}
-    for wave in build_waves():
-        built = {name: _build_marts(tables, name) for name in wave}
-        run_concurrently([lambda n=n: built[n].write.mode("overwrite").parquet(built_paths[n]) for n in wave])
-        for name in wave:
-            tables[name] = spark.read.parquet(built_paths[name])
-
-    report = quality_suite.run_suite(tables).collect()
-    failures_root = f"{warehouse}/test_failures"
-    bad_rows = [(c.name, quality_suite.violations(c, tables)) for c in quality_suite.DEFAULT_SUITE]
-    run_concurrently(
-        [lambda n=n, b=b: b.write.mode("overwrite").parquet(f"{failures_root}/{_safe(n)}") for n, b in bad_rows]
-    )
-
-    errors: dict[str, int] = {name: 0 for name in BUILT_FROM}
-    for r in report:
-        if r["status"] == "error":
-            errors[r["table_name"]] += 1
-    names = (*STAGING, *MARTS)
-    counts = run_concurrently([lambda n=n: tables[n].count() for n in names])
-    rows = []
-    for name, count in zip(names, counts):
-        ok = not gate or all(errors[t] == 0 for t in {name} | _upstream(name))
-        if ok and name in built_paths:
-            publish(spark, warehouse, "marts", name, built_paths[name])
-        rows.append((name, count, errors[name], ok))
 
-    health = quality_suite.health_report(tables).collect()
-    for df in persisted:
-        df.unpersist()
-    result = spark.createDataFrame(rows, REPORT_SCHEMA)
-    unhealthy = [h["table_name"] for h in health if not h["healthy"]]
-    if unhealthy and fail_on_unhealthy:
-        raise PipelineFailure(f"unhealthy marts: {', '.join(unhealthy)}")
-    return result
+def publish_warehouse_tables(spark: SparkSession, feeds_root: str, warehouse: str) -> DataFrame:
+    """Build all models and publish them under their names, unchecked; report the filled rows of each column."""
+    prepare_session(spark)
+    run_id = new_run_id()
+    load_snapshot(spark, feeds_root, f"{warehouse}/raw", f"{warehouse}/dead_letters", run_id=run_id)
+    run_path = f"{warehouse}/builds/{run_id}"
+    for name in build_models(spark, f"{warehouse}/raw", run_path):
+        publish(spark, warehouse, name, f"{run_path}/{name}")
+    return catalog.filled_rows_report(spark, {name: layer_of(name) for name in BUILT_FROM})
