@@ -307,22 +307,28 @@ def rebuild_kpi_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 # incremental maintenance
-def merge_customer_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
-    path = f"{new_work_dir(spark, 'customers-current')}"
-    return incremental.merge_customer_deliveries(spark, w.customer_records, path)
+def merge_customer_deliveries(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Apply the deliveries that a stored customer table (a new one by default) lacks."""
+    records = Warehouse(spark, root).customer_records
+    return incremental.merge_customer_deliveries(spark, records, table or new_work_dir(spark, "customers-current"))
 
 
-def merge_order_status_updates(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
-    path = f"{new_work_dir(spark, 'order-status')}"
-    return incremental.merge_order_status_updates(spark, w.order_records, path)
+def merge_order_status_updates(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Apply the deliveries that a stored order status table (a new one by default) lacks."""
+    records = Warehouse(spark, root).order_records
+    return incremental.merge_order_status_updates(spark, records, table or new_work_dir(spark, "order-status"))
+
+
+def incremental_fct_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Apply the deliveries that a stored order-line fact (a new one by default) lacks."""
+    w, table = Warehouse(spark, root), table or new_work_dir(spark, "fct-orders-incremental")
+    return incremental.incremental_fct_orders(spark, w.customer_records, w.product_records, w.order_records, table)
 
 
-def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each order date's revenue changed with later deliveries."""
     w = Warehouse(spark, root)
-    path = f"{new_work_dir(spark, 'fct-orders-incremental')}"
-    return incremental.incremental_fct_orders(spark, w.customer_records, w.product_records, w.order_records, path)
+    return incremental.revenue_restatements(w.order_records, w.stg_customers, w.stg_products)
 
 
 # customers and models

@@ -22,9 +22,11 @@ def with_evaluated_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+def union_all(parts: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
     """UNION ALL by column name of many DataFrames, joined as a balanced tree.
 
+    With ``allow_missing``, a column that a part lacks is NULL in its rows.
+
     Chaining ``unionByName`` re-analyzes the growing plan at every step, which
     costs quadratic planning time for a long list; pairing halves keeps the
     plan shallow. The optimizer flattens the tree into one Union.
@@ -33,7 +35,7 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
         raise ValueError("union_all needs at least one DataFrame")
     level = list(parts)
     while len(level) > 1:
-        paired = [level[i].unionByName(level[i + 1]) for i in range(0, len(level) - 1, 2)]
+        paired = [level[i].unionByName(level[i + 1], allow_missing) for i in range(0, len(level) - 1, 2)]
         if len(level) % 2:
             paired.append(level[-1])
         level = paired

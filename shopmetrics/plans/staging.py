@@ -80,6 +80,11 @@ def clean_customers(records: DataFrame) -> DataFrame:
     )
 
 
+def usable_customers(records: DataFrame) -> DataFrame:
+    """Cleaned customer records with an integer id and a parsed signup time."""
+    return clean_customers(records).where(F.col("customer_id").isNotNull() & F.col("signup_at").isNotNull())
+
+
 def stg_customers(records: DataFrame) -> DataFrame:
     """One row per customer id.
 
@@ -87,26 +92,20 @@ def stg_customers(records: DataFrame) -> DataFrame:
     with the greatest trimmed full_name in byte order (a NULL name sorts as
     ''), ties going to the latest delivery.
     """
-    kept = clean_customers(records).where(F.col("customer_id").isNotNull() & F.col("signup_at").isNotNull())
     order = [
         F.coalesce(F.col("full_name"), F.lit("")).desc(),
         F.col("delivered_at").desc_nulls_last(),
         *[_asc(c) for c in ("email", "phone", "city", "country", "signup_at", "source_file")],
     ]
-    return deduplicate(kept, ["customer_id"], order).select(*STG_CUSTOMERS_COLUMNS)
+    return deduplicate(usable_customers(records), ["customer_id"], order).select(*STG_CUSTOMERS_COLUMNS)
 
 
 # ----------------------------------------------------------------- products
 
 
-def stg_products(records: DataFrame) -> DataFrame:
-    """One row per product id.
-
-    Names and suppliers are trimmed, a blank category becomes ``Unknown``, a
-    price of exactly 0 becomes NULL (negative prices stay). Keeps per id the
-    smallest product_name in byte order (NULL last), ties to the latest delivery.
-    """
-    typed = records.select(
+def usable_products(records: DataFrame) -> DataFrame:
+    """Typed and cleaned product records with an integer id."""
+    return records.select(
         parse_integer("product_id").alias("product_id"),
         normalize_text("product_name").alias("product_name"),
         fill_blank("category", "Unknown").alias("category"),
@@ -115,12 +114,21 @@ def stg_products(records: DataFrame) -> DataFrame:
         "source_file",
         "delivered_at",
     ).where(F.col("product_id").isNotNull())
+
+
+def stg_products(records: DataFrame) -> DataFrame:
+    """One row per product id.
+
+    Names and suppliers are trimmed, a blank category becomes ``Unknown``, a
+    price of exactly 0 becomes NULL (negative prices stay). Keeps per id the
+    smallest product_name in byte order (NULL last), ties to the latest delivery.
+    """
     order = [
         F.col("product_name").asc_nulls_last(),
         F.col("delivered_at").desc_nulls_last(),
         *[_asc(c) for c in ("category", "unit_price", "supplier", "source_file")],
     ]
-    return deduplicate(typed, ["product_id"], order).select(*STG_PRODUCTS_COLUMNS)
+    return deduplicate(usable_products(records), ["product_id"], order).select(*STG_PRODUCTS_COLUMNS)
 
 
 # ------------------------------------------------------------------- orders
@@ -232,14 +240,14 @@ def order_lines(headers: DataFrame) -> DataFrame:
     )
 
 
-def dedup_order_lines(lines: DataFrame) -> DataFrame:
-    """Keep per (order, line) the latest ordered_at (NULL first), then latest delivery."""
+def dedup_order_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    """Keep per (order, line), and ``keys`` if given, the latest ordered_at (NULL first), then latest delivery."""
     order = [
         F.col("ordered_at").desc_nulls_first(),
         F.col("delivered_at").desc_nulls_last(),
         *[_asc(c) for c in ("status", "customer_id", "product_id", "quantity", "unit_price", "source_file")],
     ]
-    return deduplicate(lines, ["order_id", "line_no"], order).select(*STG_ORDERS_COLUMNS)
+    return deduplicate(lines, [*keys, "order_id", "line_no"], order).select(*keys, *STG_ORDERS_COLUMNS)
 
 
 def stg_orders(records: DataFrame) -> DataFrame:
