@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics import daily_run
 from shopmetrics.plans import (
+    baskets,
     customers,
     incremental,
     loading,
@@ -251,6 +252,26 @@ def heavy_hitter_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.heavy_hitter_visitors(Warehouse(spark, root).stg_events)
 
 
+def session_paths(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.session_paths(Warehouse(spark, root).fct_events)
+
+
+# baskets
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return baskets.products_bought_together(w.fct_orders, w.dim_products)
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return baskets.abandoned_carts(w.fct_events, w.dim_customers, w.dim_products)
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return baskets.product_demand_forecast(w.fct_orders, w.dim_products)
+
+
 # messy feeds from clean tables
 def inject_missing_values(spark: SparkSession, root: str) -> DataFrame:
     return messy_feeds.missing_customer_values(Warehouse(spark, root).table("customer"))
@@ -336,6 +357,10 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return customers.identity_clusters(Warehouse(spark, root).customer_records)
 
 
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_history(Warehouse(spark, root).customer_records)
+
+
 def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return predictive.churn_risk_model(w.fct_orders, w.dim_customers)
