@@ -15,7 +15,7 @@ from shopmetrics.llm.storage import stored
 from shopmetrics.operators.graph import components
 
 # Bands are made of the first minima; the low bits of all of them estimate similarity.
-HASHES, BITS = 1024, 1
+HASHES, BITS = 1024, 2
 BANDS, ROWS = 32, 4
 # Different representatives that buckets of the same documents choose between.
 REPRESENTATIVES = 8
