@@ -138,7 +138,7 @@ def test_incremental_fact_equals_full_rebuild(spark):
     orders = orders.unionByName(later)
     customers, products = fixtures.customer_feed(spark), fixtures.product_feed(spark)
     state = tempfile.mkdtemp(prefix="inc-")
-    got = incremental.incremental_fct_orders(spark, customers, products, orders, state, days_per_batch=1)
+    got = incremental.incremental_fct_orders(spark, customers, products, orders, state)
     want = incremental.full_rebuild_fct_orders(customers, products, orders)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
     assert [r["revenue"] for r in got.where("order_id = 103").collect()] != [0]
