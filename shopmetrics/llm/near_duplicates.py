@@ -134,13 +134,11 @@ def _outsiders(shared: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFram
     return placed, placed.join(main, "bucket").where("component <> main")
 
 
-def _pairs(rows: DataFrame, others: DataFrame, percent: int, *conditions: Column) -> DataFrame:
-    """Likely pairs (a, b) of different groups within a bucket."""
+def _pairs(rows: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
+    """Pairs (a, b) of different groups within a bucket that meet a condition."""
     others = others.select("bucket", F.struct(*[c for c in others.columns if c != "bucket"]).alias("other"))
-    wanted = (F.col("id") != F.col("other.id")) & (F.col("component") != F.col("other.component"))
-    for condition in (_likely("planes", "other.planes", percent), *conditions):
-        wanted &= condition
-    rows = rows.join(others, "bucket").where(wanted)
+    different = (F.col("id") != F.col("other.id")) & (F.col("component") != F.col("other.component"))
+    rows = rows.join(others, "bucket").where(different & condition)
     return rows.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
@@ -175,17 +173,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc
     shared = likely_members(places, "bucket", several).join(several, "bucket").join(classes.select("id", "planes", "bands"), "id")
     shared = stored(shared.withColumn("component", F.col("id")), "shared-buckets")
 
+    likely = _likely("planes", "other.planes", percent)
     turn = F.xxhash64("id", F.pmod("bucket", F.lit(REPRESENTATIVES)))
     row = F.struct("id", "component", "planes")
     first = shared.groupBy("bucket").agg(F.min_by(row, turn).alias("other")).select("bucket", "other.*")
-    tested = stored(_pairs(shared, first, percent), "first-pairs")
+    tested = stored(_pairs(shared, first, likely), "first-pairs")
     links = stored(_confirmed(tested, texts, percent), "first-links")
 
     placed, rest = _outsiders(shared.drop("component"), links)
     # Two classes may share several buckets, and both be outside the largest group there.
     first_shared = F.array_min(F.array_intersect("bands", "other.bands")) == F.col("bucket")
     one_way = (F.col("other.component") == F.col("main")) | (F.col("id") < F.col("other.id"))
-    last = _pairs(rest, placed, percent, one_way, first_shared).join(tested, ["a", "b"], "left_anti")
+    last = _pairs(rest, placed, one_way & likely & first_shared).join(tested, ["a", "b"], "left_anti")
     links = links.union(_confirmed(stored(last, "last-pairs"), texts, percent))
 
     same = prints.where("n_shingles > 0").join(classes.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
