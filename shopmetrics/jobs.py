@@ -9,15 +9,17 @@ DataFrame; jobs that write files write under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics import daily_run
 from shopmetrics.plans import (
     baskets,
     customers,
+    erasure,
+    feed_profile,
     incremental,
     loading,
     marts,
@@ -26,6 +28,8 @@ from shopmetrics.plans import (
     predictive,
     publishing,
     quality_suite,
+    revenue,
+    segments,
     traffic,
 )
 from shopmetrics.session import new_work_dir, prepare_session
@@ -352,7 +356,56 @@ def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
     return incremental.revenue_restatements(w.order_records, w.stg_customers, w.stg_products)
 
 
+# revenue by cause, page and place
+def _landing_warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    """A warehouse that stores each model once, for jobs that read one several times."""
+    return Warehouse(spark, root, land_dir=new_work_dir(spark, purpose))
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing_warehouse(spark, root, "revenue-bridge")
+    return revenue.revenue_bridge(w.order_records, w.stg_orders, w.dim_customers, w.dim_products)
+
+
+def revenue_by_landing_page(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing_warehouse(spark, root, "landing-pages")
+    return revenue.revenue_by_landing_page(w.fct_orders, revenue.visits(w.fct_events))
+
+
+def revenue_by_city_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing_warehouse(spark, root, "city-revenue")
+    history = customers.customer_history(w.customer_records)
+    return revenue.revenue_by_city_at_purchase(w.fct_orders, w.dim_customers, history)
+
+
+# feed quality and privacy
+def profile_feeds(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return feed_profile.profile_feeds(w.feed_records(), w.good_lines)
+
+
+def conflicting_ids(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing_warehouse(spark, root, "conflicting-ids")
+    return feed_profile.conflicting_ids(w.customer_records, w.product_records, w.stg_customers, w.stg_products, w.fct_orders)
+
+
+def erase_customers(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    to_erase: Callable[[Column], Column] = lambda customer_id: customer_id % 100 == 42,
+) -> DataFrame:
+    """Write the feeds without the personal data of the customers chosen to a folder, a new one by default."""
+    prepare_session(spark)
+    return erasure.erase_customers(spark, root, target or new_work_dir(spark, "erased"), to_erase)
+
+
 # customers and models
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    w = _landing_warehouse(spark, root, "segments")
+    return segments.customer_segments(segments.buyer_totals(w.fct_orders, w.dim_customers))
+
+
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return customers.identity_clusters(Warehouse(spark, root).customer_records)
 
