@@ -10,6 +10,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.membership import with_likely_members
+
 # Stands for any text, the empty one too, between the known parts of a match.
 GAP = "\0"
 
@@ -141,17 +143,20 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, id
     Repeated rows and rows without an id are scanned like all others.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    candidates = candidate_documents(texts, rules).toDF("_candidate_id", "_kinds")
-    joined = docs.join(candidates, docs[id_col].eqNullSafe(F.col("_candidate_id")), "left")
+    indexed = [rule.kind for rule in rules if trigram_query(rule.pattern)]
+    candidates = candidate_documents(texts, rules)
+    lists = {f"_may_{kind}": candidates.where(F.array_contains("kinds", kind)).select("doc_id") for kind in indexed}
+    # The candidates' ids go to the texts as flags, so that no text has to move.
+    marked = with_likely_members(docs, id_col, lists) if lists else docs
     none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
     spans = []
     for place, rule in enumerate(rules):
         found = rule_spans(text_col, rule, place)
-        if trigram_query(rule.pattern):
-            found = F.when(F.array_contains("_kinds", rule.kind), found)
+        if rule.kind in indexed:
+            found = F.when(F.col(f"_may_{rule.kind}"), found)
         spans.append(F.coalesce(found, none))
     ordered = F.transform(F.sort_array(F.concat(*spans)), lambda x: F.struct(x["start"], x["kind"], x["end"]))
-    return joined.select(*[docs[c] for c in docs.columns if c != "secrets"], ordered.alias("secrets"))
+    return marked.select(*[marked[c] for c in docs.columns if c != "secrets"], ordered.alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, mark: str = "[secret]") -> DataFrame:
