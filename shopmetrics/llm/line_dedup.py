@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.membership import likely_members
+from shopmetrics.llm.membership import likely_members, sure_outsiders
 from shopmetrics.llm.shingles import WIDTH, mix, shingle_hashes, text_bytes, word_hashes
 from shopmetrics.llm.storage import stored
 
@@ -222,14 +222,20 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy(F.col("line.doc_id").alias("_document"))
         .agg(F.collect_set("line.line_no").alias("_removed"))
     )
-    marked = docs.join(removed, docs["doc_id"] == F.col("_document"), "left").withColumn(
-        "_lines", F.when(F.col("_removed").isNotNull(), F.split(docs["text"], "\n"))
+    removed = stored(removed, "removed-lines")
+    # Documents that surely keep all their lines aren't moved.
+    shortened = likely_members(docs, "doc_id", removed.select("_document"))
+    whole = sure_outsiders(docs, "doc_id", removed.select("_document"))
+    marked = shortened.join(removed, shortened["doc_id"] == F.col("_document"), "left").withColumn(
+        "_lines", F.when(F.col("_removed").isNotNull(), F.split(shortened["text"], "\n"))
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     text = F.when(
         F.col("_removed").isNotNull(), F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    ).otherwise(docs["text"])
-    return marked.select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
+    ).otherwise(shortened["text"])
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    changed = marked.select(
+        *[text.alias(c) if c == "text" else shortened[c] for c in columns],
         F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"),
     )
+    return changed.union(whole.select(*columns, F.lit(0).alias("removed_lines")))
