@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.llm.line_dedup import remove_repeated_lines
+from shopmetrics.llm.membership import without_members
 from shopmetrics.llm.near_duplicates import near_duplicate_groups
 from shopmetrics.llm.packing import pack_documents
 from shopmetrics.llm.quality_model import fit_quality_model, quality_score
@@ -42,8 +43,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     ship_package(spark)
-    copies = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    copies = stored(near_duplicate_groups(docs).where("not kept").select("doc_id"), "near-copies")
+    return without_members(docs, "doc_id", copies)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
