@@ -2,142 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.llm.membership import likely_members, sure_outsiders
-from shopmetrics.llm.shingles import WIDTH, mix, shingle_hashes, text_bytes, word_hashes
 from shopmetrics.llm.storage import stored
 
-# Words are counted in this many groups by hash, whatever the vocabulary.
+# Words in a token.
+WIDTH = 5
+# Tokens are counted in this many groups by hash, however many there are.
 COUNT_GROUPS = 1 << 16
-# Texts are taken together up to about this many characters.
-BLOCK = 1 << 15
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
-    """Ids and texts of the documents that have both, some at a time."""
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if doc is None or not text:
-                continue
-            ids.append(doc)
-            texts.append(text)
-            size += len(text)
-            if size >= BLOCK:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
-
-
-def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """The binary logarithm of how many words of all texts fall in each group."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNT_GROUPS, np.int64)
-        for _, texts in _blocks(batches):
-            groups = word_hashes(text_bytes("\n".join(texts)))[1] % np.uint64(COUNT_GROUPS)
-            counts += np.bincount(groups.astype(np.int64), minlength=COUNT_GROUPS)
-        groups = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(counts[groups])], names=["group", "words"])
-
-    counted = docs.mapInArrow(count, "group long, words long").groupBy("group").agg(F.sum("words")).collect()
-    frequencies = np.zeros(COUNT_GROUPS, np.uint64)
-    for group, words in counted:
-        frequencies[group] = words.bit_length()
-    return frequencies
-
-
-def line_tokens(text: str, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(line, token) of the distinct tokens of each line, a line's rarest first.
-
-    A token is a run of five words. Its number starts with the frequency of
-    its rarest word, which bounds its own, so that sorting sorts by rarity.
-    A line of one to four words has all its words as its only token; such
-    tokens alone have the highest bit set.
+# 64-bit numbers in the bitmap of a line's tokens.
+BITMAP_WORDS = 8
+
+
+def line_tokens(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, tokens) for every line with words.
+
+    Words are runs of characters other than ASCII white space, with A-Z
+    lowered. A token is the hash of five words in a row; a line of one to four
+    words has all its words as its only token.
     """
-    data = text_bytes(text)
-    starts, words = word_hashes(data)
-    line = np.searchsorted(np.flatnonzero(data == 10), starts)
-    count = max(len(words) - WIDTH + 1, 0)
-    known = frequencies[(words % np.uint64(COUNT_GROUPS)).astype(np.int64)]
-    rarest = known[:count].copy()
-    for i in range(1, WIDTH if count else 0):
-        np.minimum(rarest, known[i : i + count], out=rarest)
-    token = (rarest << np.uint64(56)) | (shingle_hashes(words) >> np.uint64(8))
-    within = line[:count] == line[len(line) - count :]
-    firsts = np.flatnonzero(np.diff(line, prepend=-1))
-    sizes = np.diff([*firsts, len(line)])
-    lines, tokens = [line[:count][within]], [token[within]]
-    for width in range(1, WIDTH):
-        short = firsts[sizes == width]
-        whole = words[short[:, None] + np.arange(width)].ravel()
-        lines.append(line[short])
-        tokens.append(shingle_hashes(whole, width)[::width] | np.uint64(1 << 63))
-    line, token = np.concatenate(lines), np.concatenate(tokens)
-    order = np.lexsort((token, line))
-    line, token = line[order], token[order]
-    fresh = np.ones(len(line), bool)
-    fresh[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
-    return line[fresh], token[fresh].view(np.int64)
-
-
-def _tokenized(docs: DataFrame, frequencies: np.ndarray, emit, schema: str) -> DataFrame:
-    """Apply ``emit(doc_id, line_no, starts, sizes, tokens)`` to blocks of lines that have tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _blocks(batches):
-            line, token = line_tokens("\n".join(texts), shared.value)
-            if not len(line):
-                continue
-            firsts = np.cumsum([0, *(text.count("\n") + 1 for text in texts)])
-            starts = np.flatnonzero(np.diff(line, prepend=-1))
-            own = line[starts]
-            doc = np.searchsorted(firsts, own, side="right") - 1
-            yield emit(np.array(ids)[doc], own - firsts[doc], starts, np.diff([*starts, len(line)]), token)
-
-    return docs.mapInArrow(convert, schema)
-
-
-def prefix_postings(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
-    """The rarest tokens of each line, with their place in it, and a digest of all at place -1.
-
-    Two sets that are similar enough share a token among their first
-    ``size - needed + 1``, where ``needed`` is the least they have in common.
-    A set so small that one token more or less is too much of a difference is
-    similar to equal sets only, for which the digest is enough.
+    plain = F.translate("text", ascii_uppercase + "\t\v\f\r", ascii_lowercase + " " * 4)
+    # A plain explode would have its array made once more, to see whether it is empty.
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(F.split(plain, "\n")).alias("line_no", "line"))
+    words = F.array_remove(F.split("line", " "), "")
+    hashed = lines.select("doc_id", "line_no", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    last = F.size("words") - WIDTH
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WIDTH)]))
+    tokens = F.when(last >= 0, runs).otherwise(F.array(F.xxhash64(F.size("words"), "words")))
+    return hashed.where(F.size("words") > 0).select("doc_id", "line_no", tokens.alias("tokens"))
+
+
+def _group(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(COUNT_GROUPS - 1)).cast("int")
+
+
+def token_frequencies(docs: DataFrame) -> bytes:
+    """How many tokens of all texts fall in each group, as twice the binary logarithm.
+
+    A token is no more frequent than its group, and one that makes up a
+    noticeable share of all tokens stands out at any size of the table.
     """
+    tokens = line_tokens(docs).select(F.explode_outer("tokens").alias("token"))
+    counts = tokens.groupBy(_group(F.col("token")).alias("group")).count()
+    frequencies = bytearray(COUNT_GROUPS)
+    for group, frequency in counts.select("group", F.floor(2 * F.log2("count")).cast("int")).collect():
+        frequencies[group] = frequency
+    return bytes(frequencies)
 
-    def emit(doc, line_no, starts, sizes, token):
-        length = np.where(100 * sizes < percent * (sizes + 1), 1, sizes + (-sizes * percent // 100) + 2)
-        row = np.repeat(np.arange(len(starts)), length)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length) - 1
-        digest = np.add.reduceat(mix(token.view(np.uint64)), starts).view(np.int64)
-        tokens = np.where(place < 0, digest[row], token[starts[row] + place])
-        columns = (tokens, place.astype(np.int32), doc[row], line_no[row].astype(np.int32), sizes[row].astype(np.int32))
-        names = ["token", "place", "doc_id", "line_no", "size"]
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
 
-    return _tokenized(docs, frequencies, emit, "token long, place int, doc_id long, line_no int, size int")
+def line_sets(docs: DataFrame, frequencies: bytes) -> DataFrame:
+    """(line, tokens) for every line with words: its distinct tokens, rarest first.
 
+    Tokens get their frequency as their first byte, so that sorting them sorts by rarity.
+    """
+
+    def ranked(token: Column) -> Column:
+        frequency = F.ascii(F.substring(F.lit(frequencies), _group(token) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
-def line_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """(line, tokens) for every line that has any."""
+    tokens = F.sort_array(F.array_distinct(F.transform("tokens", ranked)))
+    return line_tokens(docs).select(F.struct("doc_id", "line_no").alias("line"), tokens.alias("tokens"))
 
-    def emit(doc, line_no, starts, sizes, token):
-        tokens = pa.ListArray.from_arrays(pa.array([*starts, len(token)], pa.int32()), pa.array(token))
-        columns = [pa.array(doc), pa.array(line_no.astype(np.int32)), tokens]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "tokens"])
 
-    sets = _tokenized(docs, frequencies, emit, "doc_id long, line_no int, tokens array<long>")
-    return sets.select(F.struct("doc_id", "line_no").alias("line"), "tokens")
+def line_prefixes(docs: DataFrame, frequencies: bytes, percent: int) -> DataFrame:
+    """The size of each line's set, a digest of it, and its rarest tokens.
+
+    Two sets that are similar enough share one of these tokens.
+    """
+    length = F.floor(F.size("tokens") * (100 - percent) / 100).cast("int") + 1
+    return line_sets(docs, frequencies).select(
+        "line", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("digest"), F.slice("tokens", 1, length).alias("prefix")
+    )
 
 
 def _possible(percent: int) -> Column:
@@ -150,60 +89,107 @@ def _possible(percent: int) -> Column:
     return most * (100 + percent) >= percent * (F.col("size") + F.col("other.size"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+def _bits(tokens: Column) -> Column:
+    """A bitmap with a bit set for every token."""
+
+    def with_bit(bits: Column, token: Column) -> Column:
+        place = token.bitwiseAND(F.lit(63)).cast("int")
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    def word(number: int) -> Column:
+        own = F.filter(tokens, lambda token: F.shiftright(token, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1)) == number)
+        return F.aggregate(own, F.lit(0).cast("long"), with_bit)
+
+    return F.array(*map(word, range(BITMAP_WORDS)))
+
+
+def _alike(percent: int) -> Column:
+    """Bitmap filter: a bit that only one of two lines has stands for a token at least that the other lacks."""
+
+    def most_common(size: str, bits: str, others: str) -> Column:
+        lacking = F.lit(0)
+        for i in range(BITMAP_WORDS):
+            lacking = lacking + F.bit_count(F.get(bits, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(others, F.lit(i)))))
+        return F.col(size) - lacking
+
+    most = F.least(most_common("size", "bits", "other.bits"), most_common("other.size", "other.bits", "bits"))
+    return most * (100 + percent) >= percent * (F.col("size") + F.col("other.size"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The later lines of those pairs (line, earlier) whose full sets are similar enough."""
-    pairs = stored(pairs, "line-pairs")
-    needed = pairs.select("line").union(pairs.select("earlier")).distinct()
-    texts = likely_members(docs, "doc_id", needed.select("line.doc_id"))
-    sets = stored(line_sets(texts, frequencies).join(needed, "line", "left_semi"), "line-sets").distinct()
     common = F.size(F.array_intersect("tokens", "earlier_tokens"))
     return (
-        pairs.join(sets, "line")
-        .join(sets.toDF("earlier", "earlier_tokens"), "earlier")
+        pairs.join(sets.select("line", "tokens"), "line")
+        .join(sets.select(F.col("line").alias("earlier"), F.col("tokens").alias("earlier_tokens")), "earlier")
         .where(100 * common >= percent * (F.size("tokens") + F.size("earlier_tokens") - common))
         .select("line")
         .distinct()
     )
 
 
+def _later_copies(prefixes: DataFrame) -> DataFrame:
+    """(line) for every line whose set an earlier line has as well."""
+    same = ["digest", "size", "rarest"]
+    whole = prefixes.select("line", "digest", "size", F.get("prefix", F.lit(0)).alias("rarest"))
+    firsts = whole.groupBy(same).agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
+    return whole.join(firsts, same).where("line > first").select("line").distinct()
+
+
+def _shared_postings(prefixes: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """(token, line, size, place) for rare tokens that different sets share; only the first line of equal sets has any."""
+    # Sets that are smaller are similar to equal sets only.
+    several = prefixes.where(100 * F.col("size") >= percent * (F.col("size") + 1))
+    tokens = several.select("digest", F.explode("prefix").alias("token"))
+    common = tokens.groupBy("token").agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where("one <> other")
+    common = stored(common.select("token"), "common-tokens")
+    parts = several.select("line", "size", F.posexplode("prefix").alias("place", "token"))
+    shared = likely_members(parts, "token", common).join(common, "token")
+    return shared.join(copies, "line", "left_anti").select("token", "line", "size", "place")
+
+
 def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(line) for every line at least ``percent`` % similar to an earlier one; a line is (doc_id, line_no).
 
     Similarity is the share of common tokens among all tokens of both lines.
     Of lines with equal sets all but the first go at once. The others become
-    candidates by a shared rare token: first each against the earliest line
-    with the token, which settles most of any large group in linear work; then
-    those still standing against all earlier lines with one of their tokens.
+    candidates by a shared rare token. First each is compared with one line: of
+    the earliest lines with each of its tokens, the one that shares most of
+    them. That settles most of any large group in linear work. Then those still
+    standing are compared with all earlier lines that have one of their tokens.
     """
-    frequencies = word_frequencies(docs)
-    postings = stored(prefix_postings(docs, frequencies, percent), "line-postings")
-    line = F.struct("doc_id", "line_no").alias("line")
+    frequencies = token_frequencies(docs)
+    prefixes = stored(line_prefixes(docs, frequencies, percent), "line-prefixes")
+    copies = stored(_later_copies(prefixes), "copied-lines")
+    postings = stored(_shared_postings(prefixes, copies, percent), "shared-postings")
 
-    whole = postings.where("place < 0").select("token", "size", line)
-    firsts = whole.groupBy("token", "size").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-    copies = whole.join(firsts.where("first < last"), ["token", "size"]).where("line > first").select("line")
-    copies = stored(copies.distinct(), "copied-lines")
+    needed = postings.select("line").distinct()
+    sets = line_sets(likely_members(docs, "doc_id", needed.select("line.doc_id")), frequencies)
+    sets = likely_members(sets, "line", needed).distinct().join(needed, "line", "left_semi")
+    sets = stored(sets.withColumn("bits", _bits(F.col("tokens"))), "line-sets")
 
-    parts = postings.where("place >= 0").select("token", "size", "place", line)
-    common = stored(parts.groupBy("token").count().where("count > 1").select("token"), "common-tokens")
-    shared = likely_members(parts, "token", common).join(common, "token")
-    single = stored(shared.join(copies, "line", "left_anti").select("token", "line", "size", "place"), "single-lines")
-    first = single.groupBy("token").agg(F.min(F.struct("line", "size", "place")).alias("other"))
     later = F.col("other.line") < F.col("line")
-    tested = single.join(first, "token").where(later & _possible(percent)).select("line", F.col("other.line").alias("earlier"))
-    tested = stored(tested.distinct(), "first-pairs")
-    near = stored(_confirmed(tested, docs, frequencies, percent), "near-lines")
+    first = postings.groupBy("token").agg(F.min(F.struct("line", "size", "place")).alias("other"))
+    tested = (
+        postings.join(first, "token")
+        .where(later & _possible(percent))
+        .groupBy("line", F.col("other.line").alias("earlier"))
+        .count()
+        .groupBy("line")
+        .agg(F.max_by("earlier", F.struct("count", "earlier")).alias("earlier"))
+    )
+    near = stored(_confirmed(stored(tested, "first-pairs"), sets, percent), "near-lines")
 
-    others = single.select("token", F.struct("line", "size", "place").alias("other"))
+    marked = postings.join(sets.select("line", "bits"), "line")
+    others = marked.select("token", F.struct("line", "size", "place", "bits").alias("other"))
     pairs = (
-        single.join(near, "line", "left_anti")
+        marked.join(near, "line", "left_anti")
         .join(others, "token")
-        .where(later & _possible(percent))
+        .where(later & _possible(percent) & _alike(percent))
         .select("line", F.col("other.line").alias("earlier"))
         .distinct()
-        .join(tested, ["line", "earlier"], "left_anti")
     )
-    return copies.union(near).union(_confirmed(pairs, docs, frequencies, percent))
+    return copies.union(near).union(_confirmed(stored(pairs, "last-pairs"), sets, percent))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
