@@ -15,7 +15,7 @@ WIDTH = 5
 # Tokens are counted in this many groups by hash, however many there are.
 COUNT_GROUPS = 1 << 16
 # 64-bit numbers in the bitmap of a line's tokens.
-BITMAP_WORDS = 8
+BITMAP_WORDS = 4
 
 
 def line_tokens(docs: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     needed = postings.select("line").distinct()
     sets = line_sets(likely_members(docs, "doc_id", needed.select("line.doc_id")), frequencies)
-    sets = likely_members(sets, "line", needed).distinct().join(needed, "line", "left_semi")
+    sets = likely_members(sets, "line", needed).join(needed, "line", "left_semi").dropDuplicates(["line"])
     sets = stored(sets.withColumn("bits", _bits(F.col("tokens"))), "line-sets")
 
     later = F.col("other.line") < F.col("line")
