@@ -15,7 +15,9 @@ WIDTH = 5
 # Tokens are counted in this many groups by hash, however many there are.
 COUNT_GROUPS = 1 << 16
 # 64-bit numbers in the bitmap of a line's tokens.
-BITMAP_WORDS = 4
+BITMAP_WORDS = 8
+# Shared tokens of a line that show whether two lines have met already.
+RAREST = 16
 
 
 def line_tokens(docs: DataFrame) -> DataFrame:
@@ -163,9 +165,10 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     copies = stored(_later_copies(prefixes), "copied-lines")
     postings = stored(_shared_postings(prefixes, copies, percent), "shared-postings")
 
-    needed = postings.select("line").distinct()
+    rarest = F.slice(F.sort_array(F.collect_set("token")), 1, RAREST)
+    needed = stored(postings.groupBy("line").agg(rarest.alias("rarest")), "shared-lines")
     sets = line_sets(likely_members(docs, "doc_id", needed.select("line.doc_id")), frequencies)
-    sets = likely_members(sets, "line", needed).join(needed, "line", "left_semi").dropDuplicates(["line"])
+    sets = likely_members(sets, "line", needed.select("line")).join(needed, "line").dropDuplicates(["line"])
     sets = stored(sets.withColumn("bits", _bits(F.col("tokens"))), "line-sets")
 
     later = F.col("other.line") < F.col("line")
@@ -180,12 +183,14 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     near = stored(_confirmed(stored(tested, "first-pairs"), sets, percent), "near-lines")
 
-    marked = postings.join(sets.select("line", "bits"), "line")
-    others = marked.select("token", F.struct("line", "size", "place", "bits").alias("other"))
+    marked = postings.join(sets.select("line", "bits", "rarest"), "line")
+    others = marked.select("token", F.struct("line", "size", "place", "bits", "rarest").alias("other"))
+    # Lines with several common tokens meet at the rarest of them, and again only if it isn't in both lists.
+    first_shared = F.coalesce(F.array_min(F.array_intersect("rarest", "other.rarest")) >= F.col("token"), F.lit(True))
     pairs = (
         marked.join(near, "line", "left_anti")
         .join(others, "token")
-        .where(later & _possible(percent) & _alike(percent))
+        .where(later & _possible(percent) & first_shared & _alike(percent))
         .select("line", F.col("other.line").alias("earlier"))
         .distinct()
     )
