@@ -78,6 +78,9 @@ def test_strict_json(spark):
         '{"a":1, "a":2}': '{"a":2}',
         "[1,2]": "[1,2]",
         "1,2": None,
+        "1] x": None,
+        '{"a":[1]}} x': None,
+        '1,"\\u0000end-of-value\\u0000"] x': None,
         "NaN": None,
         "": None,
         "   ": None,
