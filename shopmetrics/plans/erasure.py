@@ -6,12 +6,13 @@ import secrets
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.functions import json_text, parse_integer
 from shopmetrics.functions.json import parse_json_strict
 from shopmetrics.operators.relational import union_all, with_evaluated_once
+from shopmetrics.session import run_concurrently
 from shopmetrics.sources import fs
 from shopmetrics.sources.feeds import CUSTOMERS, EVENTS, ORDERS, read_feed, table_path
 
@@ -19,12 +20,11 @@ PERSONAL_FIELDS = ("full_name", "email", "phone", "city", "user_agent")
 
 
 def _with_owner(records: DataFrame, feed) -> DataFrame:
-    """The records with ``_owner``, the customer they belong to; for click lines also ``_fields``, their keys."""
+    """The records with ``_owner``, the customer they belong to."""
     if feed is not EVENTS:
         return records.withColumn("_owner", parse_integer("customer_id"))
-    lines = with_evaluated_once(records, "_payload", parse_json_strict("line"))
-    owner = parse_integer(json_text("_payload", "$.customer_id"))
-    return lines.select(*records.columns, owner.alias("_owner"), F.col("_payload").try_cast("map<string,variant>").alias("_fields"))
+    lines = with_evaluated_once(records, "_customer", json_text(parse_json_strict("line"), "$.customer_id"))
+    return lines.select(*records.columns, parse_integer("_customer").alias("_owner"))
 
 
 def _replacements(spark: SparkSession, owners: DataFrame, to_erase: Callable[[Column], Column], folder: str) -> DataFrame:
@@ -37,17 +37,21 @@ def _replacements(spark: SparkSession, owners: DataFrame, to_erase: Callable[[Co
     owners.write.parquet(f"{folder}/owners")
     owners = spark.read.parquet(f"{folder}/owners")
     key = spark.createDataFrame([(secrets.token_hex(32),)], "key string").scalar()
-    waiting, given, step = owners.where(to_erase(F.col("_owner"))), None, 0
+    wanted = owners.where(to_erase(F.col("_owner")))
+    waiting, given, steps = wanted, None, []
     while not waiting.isEmpty():
-        digest = F.sha2(F.concat_ws(":", key, F.lit(str(step)), "_owner"), 256)
+        digest = F.sha2(F.concat_ws(":", key, F.lit(str(len(steps))), "_owner"), 256)
         number = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint").bitwiseAND(0x7FFFFFFF).cast("int")
         drawn = waiting.select("_owner", number.alias("_new")).where(~to_erase(F.col("_new")))
         free = drawn.join(owners.select(F.col("_owner").alias("_new")), "_new", "left_anti")
         if given is not None:
             free = free.join(given, "_new", "left_anti")
-        free.groupBy("_new").agg(F.min("_owner").alias("_owner")).write.parquet(f"{folder}/given/step={step}")
-        given = spark.read.parquet(f"{folder}/given").select("_owner", "_new")
-        waiting, step = waiting.join(given, "_owner", "left_anti"), step + 1
+        # Spark takes reads of one folder for the same table, even if files were added
+        # in between, and would reuse the rows of the first. So each step has its own.
+        steps.append(f"{folder}/given-{len(steps)}")
+        free.groupBy("_new").agg(F.min("_owner").alias("_owner")).write.parquet(steps[-1])
+        given = spark.read.parquet(*steps).select("_owner", "_new")
+        waiting = wanted.join(given, "_owner", "left_anti")
     return given if given is not None else waiting.select("_owner", F.col("_owner").alias("_new"))
 
 
@@ -65,7 +69,9 @@ def _rewritten(records: DataFrame, feed) -> list[Column]:
                 .otherwise(value)
             )
 
-        changed = {"line": F.to_json(F.transform_values("_fields", field))}
+        # Only the lines of erased customers are taken apart.
+        fields = parse_json_strict("line").try_cast("map<string,variant>")
+        changed = {"line": F.to_json(F.transform_values(fields, field))}
     else:
         changed = {"customer_id": new} | {c: F.lit(None).cast("string") for c in PERSONAL_FIELDS}
     return [
@@ -88,21 +94,21 @@ def erase_customers(spark: SparkSession, root: str, target: str, to_erase: Calla
     owned = {feed: _with_owner(read_feed(spark, root, feed), feed) for feed in feeds}
     owners = union_all([df.select("_owner") for df in owned.values()]).where(F.col("_owner").isNotNull()).distinct()
     links = f"{target}/_links-{uuid.uuid4().hex}"
-    report = []
+
+    def rewrite(feed, given: DataFrame) -> Row:
+        path = table_path(target, feed.table)
+        records = owned[feed].drop("_owner")
+        owned[feed].join(given, "_owner", "left").select(*_rewritten(records, feed)).write.parquet(path)
+        stored = _with_owner(spark.read.parquet(path), feed)
+        new = given.select(F.col("_new").alias("_owner"), F.lit(True).alias("_erased"))
+        counts = stored.select("_owner").join(new, "_owner", "left").agg(
+            F.count("*"), F.count("_erased"), F.count_if(to_erase(F.col("_owner")))
+        )
+        return counts.select(F.lit(feed.name), "*").first()
+
     try:
         given = _replacements(spark, owners, to_erase, links)
-        for feed, df in owned.items():
-            columns = [c for c in df.columns if c not in ("_owner", "_fields")]
-            path = table_path(target, feed.table)
-            df.join(given, "_owner", "left").select(*_rewritten(df.select(*columns), feed)).write.parquet(path)
-            stored = _with_owner(spark.read.parquet(path), feed)
-            new = given.select(F.col("_new").alias("_owner"), F.lit(True).alias("_erased"))
-            report.append(
-                stored.join(new, "_owner", "left")
-                .agg(F.count("*"), F.count("_erased"), F.count_if(to_erase(F.col("_owner"))))
-                .select(F.lit(feed.name), "*")
-                .first()
-            )
+        report = run_concurrently([lambda f=feed: rewrite(f, given) for feed in feeds])
     finally:
         fs.delete_own(spark, links)
     return spark.createDataFrame([tuple(row) for row in report], "feed string, records bigint, erased bigint, left_over bigint")

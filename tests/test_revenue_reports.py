@@ -5,10 +5,13 @@ import json
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shopmetrics import jobs
 from shopmetrics.operators.asof import join_latest
-from shopmetrics.plans import feed_profile, revenue, segments
+from shopmetrics.plans import erasure, feed_profile, revenue, segments
 from shopmetrics.plans.staging import stg_orders
+from shopmetrics.session import new_work_dir
 from shopmetrics.sources.feeds import CSV_FEEDS
 from tests import fixtures
 
@@ -204,3 +207,14 @@ def test_erased_customers_leave_figures_as_they_are(spark, tmp_path):
     product_feed.write.parquet(f"{target}/product_feed.parquet")
     for mart in ("mart_kpi_daily", "mart_cohort_retention", "mart_funnel_conversion"):
         assert sorted(map(str, getattr(before, mart).collect())) == sorted(map(str, getattr(after, mart).collect()))
+
+
+def test_replacement_ids_are_drawn_until_all_are_allowed(spark):
+    # Half of all numbers are to be erased themselves, so many customers need several draws.
+    def to_erase(customer):
+        return customer % 2 == 0
+
+    owners = spark.range(1, 41).select(F.col("id").cast("int").alias("_owner"))
+    given = erasure._replacements(spark, owners, to_erase, new_work_dir(spark, "replacements")).collect()
+    assert sorted(row["_owner"] for row in given) == [i for i in range(1, 41) if i % 2 == 0]
+    assert all(row["_new"] % 2 == 1 for row in given) and len({row["_new"] for row in given}) == 20
