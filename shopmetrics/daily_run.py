@@ -12,13 +12,14 @@ from __future__ import annotations
 import argparse
 import json
 import os
-import shlex
 import subprocess
 import sys
 import traceback
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark import SparkConf, SparkContext
+from pyspark.java_gateway import launch_gateway
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.plans import pipeline
@@ -26,9 +27,6 @@ from shopmetrics.plans.loading import load_snapshot
 from shopmetrics.session import prepare_session
 
 REPORT_SCHEMA = "step int, name string, status string, exited_ok boolean"
-# Settings that a started program takes over from the session that starts it.
-INHERITED = ("spark.master", "spark.checkpoint.dir", "spark.sql.", "spark.hadoop.", "spark.jars", "spark.driver.memory")
-INHERITED += ("spark.executor.memory", "spark.executor.cores", "spark.cores.max", "spark.local.dir", "spark.ui.enabled")
 
 
 def steps(spark: SparkSession, feeds: str, warehouse: str) -> dict[str, Callable[[], None]]:
@@ -66,12 +64,22 @@ def run(todo: dict[str, Callable[[], None]]) -> list[tuple[int, str, str]]:
     return report
 
 
+def starters_session() -> SparkSession:
+    """The session of the process that started this one, reached through the gateway it named."""
+    gateway = launch_gateway()
+    running = gateway.jvm.org.apache.spark.SparkContext.getOrCreate()
+    context = gateway.jvm.JavaSparkContext.fromSparkContext(running)
+    return SparkSession(SparkContext(conf=SparkConf(_jconf=context.getConf()), gateway=gateway, jsc=context))
+
+
 def main(arguments: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shopmetrics.daily_run", description="Load, build, check and publish the shop's models.")
     parser.add_argument("feeds", help="folder of the feed tables")
     parser.add_argument("warehouse", help="folder for raw tables, builds, published models and failed checks")
+    parser.add_argument("--join", action="store_true", help="use the Spark application of the process that starts this one")
     given = parser.parse_args(arguments)
-    spark = prepare_session(SparkSession.builder.appName("shopmetrics-daily-run").getOrCreate())
+    session = starters_session() if given.join else SparkSession.builder.appName("shopmetrics-daily-run").getOrCreate()
+    spark = prepare_session(session)
     report = run(steps(spark, given.feeds, given.warehouse))
     for step in report:
         print(json.dumps(step), flush=True)
@@ -79,14 +87,20 @@ def main(arguments: list[str] | None = None) -> int:
 
 
 def start_program(spark: SparkSession, feeds: str, warehouse: str) -> DataFrame:
-    """Run the program in a process and a Spark application of its own; report its steps and whether it exited with 0."""
-    settings = {key: value for key, value in spark.sparkContext.getConf().getAll() if key.startswith(INHERITED)}
-    environment = {key: value for key, value in os.environ.items() if not key.startswith("PYSPARK_GATEWAY")}
-    options = [part for key, value in settings.items() for part in ("--conf", f"{key}={value}")]
-    environment["PYSPARK_SUBMIT_ARGS"] = shlex.join([*options, "pyspark-shell"])
+    """Run the program in a process of its own; report its steps and whether it exited with 0.
+
+    Its work runs in the Spark application of ``spark``. One of its own would need
+    as many executors again, and on a cluster whose cores are all taken by
+    ``spark``, which waits for the program, it would never get any.
+    """
+    gateway = spark.sparkContext._gateway.gateway_parameters
     package = str(Path(__file__).resolve().parent.parent)
-    environment["PYTHONPATH"] = os.pathsep.join(filter(None, [package, environment.get("PYTHONPATH")]))
-    command = [sys.executable, "-m", "shopmetrics.daily_run", feeds, warehouse]
+    environment = os.environ | {
+        "PYSPARK_GATEWAY_PORT": str(gateway.port),
+        "PYSPARK_GATEWAY_SECRET": gateway.auth_token,
+        "PYTHONPATH": os.pathsep.join(filter(None, [package, os.environ.get("PYTHONPATH")])),
+    }
+    command = [sys.executable, "-m", "shopmetrics.daily_run", "--join", feeds, warehouse]
     ended = subprocess.run(command, env=environment, stdout=subprocess.PIPE, text=True)
     report = [json.loads(line) for line in ended.stdout.splitlines() if line.startswith("[")]
     if not report:

@@ -66,12 +66,16 @@ def test_an_unreadable_feed_stops_the_run(spark, capsys):
 
 
 def test_the_program_reports_its_steps(spark, shop):
-    rows = daily_run.start_program(spark, shop, new_work_dir(spark, "warehouse")).collect()
+    warehouse = new_work_dir(spark, "warehouse")
+    rows = daily_run.start_program(spark, shop, warehouse).collect()
     assert [tuple(row) for row in rows] == [
         (1, "load_raw", "success", True),
         (2, "build", "success", True),
         (3, "health_check", "success", True),
     ]
+    # It ran in this Spark application, so the tables that it published are in this catalog.
+    stored = spark.table("marts.mart_kpi_daily").inputFiles()
+    assert stored and all(warehouse.rsplit("/", 1)[1] in file for file in stored)
 
 
 def test_unhealthy_marts_fail(spark):
